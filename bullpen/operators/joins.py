@@ -44,6 +44,8 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str,
             term = left[k].eqNullSafe(renamed[f"__r_{k}"])
         cond = term if cond is None else cond & term
     joined = left.join(renamed, cond, how)
+    if how in ("left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti"):
+        return joined
     if how in ("left", "left_outer", "inner"):
         return joined.drop(*[f"__r_{k}" for k in keys])
     merged = [F.coalesce(left[k], renamed[f"__r_{k}"]).alias(k) for k in keys]

@@ -273,3 +273,69 @@ def expression_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 51 declared column checks graded; failing rows kept in audit tables."""
     return checks.quality_report(_check_models(spark, data_dir), warehouse(spark, "audit"))
+
+
+# --- whole-warehouse jobs ---------------------------------------------------------------
+
+# Clock reading the freshness job grades against, so its result is reproducible.
+FRESHNESS_NOW = dt.datetime(2025, 9, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
+
+
+def full_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nightly build of all eleven models; row count per model."""
+    from bullpen.plans import build
+    return build.full_model_build(spark, load_sources(spark, data_dir), warehouse(spark), AS_OF)
+
+
+def full_build_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every model and grade each model's checks right after it."""
+    from bullpen.plans import build
+    return build.full_build_and_test(spark, load_sources(spark, data_dir), warehouse(spark),
+                                     warehouse(spark, "audit"), AS_OF)
+
+
+def export_saved_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the seven saved reports as mart tables; row count per report."""
+    from bullpen.plans import build
+    wh = warehouse(spark)
+    facts_ = build.mart_facts(spark, load_sources(spark, data_dir), wh, AS_OF)
+    return build.export_saved_queries(facts_, wh)
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age of each raw source's newest load against the 24 h and 48 h limits."""
+    from bullpen.plans import build
+    return build.source_freshness(load_sources(spark, data_dir), FRESHNESS_NOW)
+
+
+# --- incremental refreshes --------------------------------------------------------------
+
+# Watermarks of the successive refresh runs; the table after the last run
+# equals the fact over every row loaded up to the last watermark.
+REFRESH_WATERMARKS = [
+    dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc),
+    dt.datetime(2021, 7, 1, tzinfo=dt.timezone.utc),
+    dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc),
+]
+
+
+def incremental_player_season_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season fact kept current over successive watermarks; the final table."""
+    from bullpen.plans import incremental
+    raw = load_sources(spark, data_dir)
+    state = fresh_subdir(spark, "season-fact")
+    table = None
+    for mark in REFRESH_WATERMARKS:
+        table = incremental.refresh_player_seasons(spark, raw, state, mark)
+    return table
+
+
+def incremental_salary_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary fact kept current over successive watermarks; the final table."""
+    from bullpen.plans import incremental
+    raw = load_sources(spark, data_dir)
+    state = fresh_subdir(spark, "salary-fact")
+    table = None
+    for mark in REFRESH_WATERMARKS:
+        table = incremental.refresh_salary_fact(spark, raw, state, mark)
+    return table
