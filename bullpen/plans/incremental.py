@@ -2,110 +2,47 @@
 
 Each run takes the rows loaded after the last recorded watermark and up to
 the new one.  The salary fact only grows: the new lines are staged, joined
-to the whole roster and team list and written as a new part.  The season
+to the whole roster and team list and written as one more part.  The season
 fact changes in place: the player-seasons touched by new lines or contracts
 are recomputed from everything loaded up to the new watermark, and a new
 version of the table is written with those player-seasons replaced.
 
-Nothing is ever deleted or overwritten.  Data goes to fresh folders and a
-run ends by writing a commit record (version number, watermark, folders);
-a record counts once Spark has marked it complete (``_SUCCESS``).  A run
-stopped midway leaves no complete record, so running it again gives the
-same table.
-
-Layout under ``state_dir``::
-
-    data/<id>/             parts and versions (parquet)
-    commits/<n>-<id>/      commit record n: watermark and the data folders
+The table lives in a ``VersionedTable``; the watermark is the commit
+marker, recorded only when the version is complete, so a run stopped midway
+and run again leaves the same table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bullpen.operators.joins import null_safe_join
 from bullpen.plans import marts, staging
 from bullpen.sources.raw import RawSources
+from bullpen.sources.store import VersionedTable, replace_rows
+
+
+def _utc(value: dt.datetime) -> dt.datetime:
+    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("watermark", T.TimestampType()),
-    T.StructField("folders", T.ArrayType(T.StringType())),
-])
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def latest_commit(spark: SparkSession, state_dir: str):
-    """The newest complete commit record as a Row, or None."""
-    root, fs = _fs(spark, f"{state_dir}/commits")
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        number = name.split("-", 1)[0]
-        if not number.isdigit():
-            continue
-        done, _ = _fs(spark, f"{state_dir}/commits/{name}/_SUCCESS")
-        if fs.exists(done) and (best is None or int(number) > best[0]):
-            best = (int(number), name)
-    if best is None:
-        return None
-    return spark.read.schema(COMMIT_SCHEMA).parquet(f"{state_dir}/commits/{best[1]}").first()
-
-
-def last_watermark(spark: SparkSession, state_dir: str):
-    commit = latest_commit(spark, state_dir)
-    return None if commit is None else commit["watermark"]
-
-
-def current_table(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The table as of the newest complete commit (None before the first run)."""
-    commit = latest_commit(spark, state_dir)
-    if commit is None:
-        return None
-    return spark.read.parquet(*[f"{state_dir}/data/{f}" for f in commit["folders"]])
-
-
-def _write(df: DataFrame, state_dir: str) -> str:
-    folder = uuid.uuid4().hex
-    df.write.mode("errorifexists").parquet(f"{state_dir}/data/{folder}")
-    return folder
-
-
-def _commit(spark: SparkSession, state_dir: str, folders: list[str], watermark) -> DataFrame:
-    previous = latest_commit(spark, state_dir)
-    version = 0 if previous is None else previous["version"] + 1
-    record = spark.createDataFrame([(version, None, folders)], COMMIT_SCHEMA).withColumn(
-        "watermark", F.lit(watermark).cast("timestamp"))
-    record.write.mode("errorifexists").parquet(
-        f"{state_dir}/commits/{version}-{uuid.uuid4().hex[:8]}")
-    return current_table(spark, state_dir)
-
-
-def _loaded_between(df: DataFrame, low, high) -> DataFrame:
-    cond = F.col("loaded_at") <= F.lit(high).cast("timestamp")
-    if low is not None:
-        cond = cond & (F.col("loaded_at") > F.lit(low).cast("timestamp"))
-    return df.where(cond)
 
+def _marker(watermark: dt.datetime) -> str:
+    return _utc(watermark).isoformat()
 
-def _not_newer(watermark: dt.datetime, low) -> bool:
-    if low is None:
-        return False
-    mark = watermark if watermark.tzinfo else watermark.replace(tzinfo=dt.timezone.utc)
-    last = low if low.tzinfo else low.replace(tzinfo=dt.timezone.utc)
-    return mark <= last
+
+def _last_watermark(table: VersionedTable) -> dt.datetime | None:
+    record = table.latest()
+    return None if record is None else dt.datetime.fromisoformat(record["marker"])
+
+
+def _loaded_between(df: DataFrame, low: dt.datetime | None, high: dt.datetime) -> DataFrame:
+    cond = F.col("loaded_at") <= F.lit(_utc(high))
+    if low is not None:
+        cond = cond & (F.col("loaded_at") > F.lit(_utc(low)))
+    return df.where(cond)
 
 
 def refresh_player_seasons(spark: SparkSession, raw: RawSources, state_dir: str,
@@ -116,25 +53,22 @@ def refresh_player_seasons(spark: SparkSession, raw: RawSources, state_dir: str,
     since the last watermark; only their lines are read back (a semi-join on
     player and year) and recomputed with the whole roster.
     """
-    low = last_watermark(spark, state_dir)
-    if _not_newer(watermark, low):
-        return current_table(spark, state_dir)
-    new_games = _loaded_between(raw.games, low, watermark)
-    new_contracts = _loaded_between(raw.salaries, low, watermark)
-    touched = (staging.stg_game_stats(new_games)
+    table = VersionedTable(spark, state_dir)
+    low = _last_watermark(table)
+    if low is not None and _utc(watermark) <= low:
+        return table.read()
+    touched = (staging.stg_game_stats(_loaded_between(raw.games, low, watermark))
                .select("player_id", F.year("game_date").cast("int").alias("year"))
-               .unionByName(staging.stg_salaries(new_contracts).select("player_id", "year"))
+               .unionByName(staging.stg_salaries(_loaded_between(raw.salaries, low, watermark))
+                            .select("player_id", "year"))
                .distinct())
-    upto = raw.loaded_until(watermark)
+    upto = raw.loaded_until(_utc(watermark))
     games = staging.stg_game_stats(upto.games).withColumn("year", F.year("game_date").cast("int"))
     games = null_safe_join(games, touched, ["player_id", "year"], "left_semi").drop("year")
     fresh = marts.player_performance_analysis(games, staging.stg_players(raw.players),
                                               staging.stg_salaries(upto.salaries))
-    old = current_table(spark, state_dir)
-    if old is not None:
-        kept = null_safe_join(old, touched, ["player_id", "year"], "left_anti")
-        fresh = kept.unionByName(fresh)
-    return _commit(spark, state_dir, [_write(fresh, state_dir)], watermark)
+    merged = replace_rows(table.read(), fresh, ["player_id", "year"])
+    return table.commit([table.write_part(merged)], _marker(watermark))
 
 
 def refresh_salary_fact(spark: SparkSession, raw: RawSources, state_dir: str,
@@ -145,12 +79,13 @@ def refresh_salary_fact(spark: SparkSession, raw: RawSources, state_dir: str,
     second line for a player-year adds its own row and nothing is
     deduplicated.  Earlier parts are kept as they are.
     """
-    previous = latest_commit(spark, state_dir)
-    low = None if previous is None else previous["watermark"]
-    if _not_newer(watermark, low):
-        return current_table(spark, state_dir)
+    table = VersionedTable(spark, state_dir)
+    previous = table.latest()
+    low = None if previous is None else dt.datetime.fromisoformat(previous["marker"])
+    if low is not None and _utc(watermark) <= low:
+        return table.read()
     new_contracts = staging.stg_salaries(_loaded_between(raw.salaries, low, watermark))
     fresh = marts.fct_player_salaries(new_contracts, staging.stg_players(raw.players),
                                       staging.stg_teams(raw.teams))
-    folders = ([] if previous is None else list(previous["folders"])) + [_write(fresh, state_dir)]
-    return _commit(spark, state_dir, folders, watermark)
+    folders = [] if previous is None else list(previous["folders"])
+    return table.commit(folders + [table.write_part(fresh)], _marker(watermark))

@@ -1,9 +1,13 @@
-"""All eleven models of the warehouse, wired together lazily."""
+"""All eleven models of the warehouse, wired together lazily.
+
+A model is defined the first time it is asked for, so a job that needs one
+report does not plan the other models.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, fields
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,49 +30,92 @@ MODEL_LAYERS = {
 }
 
 
-@dataclass
 class Models:
-    """The models as DataFrames; each later model reads the earlier ones."""
+    """The models over one set of raw feeds; each later model reads the earlier ones."""
+
+    def __init__(self, spark: SparkSession, raw: RawSources, as_of: dt.date | None = None,
+                 ordered: bool = True):
+        self.spark = spark
+        self.raw = raw
+        self.as_of = as_of
+        self.ordered = ordered
+
+    @cached_property
+    def stg_players(self) -> DataFrame:
+        return staging.stg_players(self.raw.players)
+
+    @cached_property
+    def stg_teams(self) -> DataFrame:
+        return staging.stg_teams(self.raw.teams)
+
+    @cached_property
+    def stg_salaries(self) -> DataFrame:
+        return staging.stg_salaries(self.raw.salaries)
+
+    @cached_property
+    def stg_game_stats(self) -> DataFrame:
+        return staging.stg_game_stats(self.raw.games)
+
+    @cached_property
+    def int_pitcher_performance_trends(self) -> DataFrame:
+        return intermediate.int_pitcher_performance_trends(
+            self.stg_game_stats, self.stg_players, ordered=self.ordered)
+
+    @cached_property
+    def int_player_value_analysis(self) -> DataFrame:
+        return intermediate.int_player_value_analysis(
+            self.stg_game_stats, self.stg_players, self.stg_salaries, ordered=self.ordered)
+
+    @cached_property
+    def dim_roster(self) -> DataFrame:
+        return marts.dim_roster(self.stg_players, self.stg_teams, as_of=self.as_of)
+
+    @cached_property
+    def fct_player_salaries(self) -> DataFrame:
+        return marts.fct_player_salaries(self.stg_salaries, self.stg_players, self.stg_teams)
+
+    @cached_property
+    def player_performance_analysis(self) -> DataFrame:
+        return marts.player_performance_analysis(
+            self.stg_game_stats, self.stg_players, self.stg_salaries)
+
+    @cached_property
+    def pitcher_salary_analysis(self) -> DataFrame:
+        return marts.pitcher_salary_analysis(self.fct_player_salaries, ordered=self.ordered)
+
+    @cached_property
+    def time_spine_daily(self) -> DataFrame:
+        return marts.time_spine_daily(self.spark, self.as_of)
+
+    def get(self, name: str) -> DataFrame:
+        if name not in MODEL_LAYERS:
+            raise KeyError(name)
+        return getattr(self, name)
+
+    def as_dict(self) -> "LazyModels":
+        return LazyModels(self)
+
+
+class LazyModels(dict):
+    """Name -> model mapping that defines each model on first lookup."""
 
-    stg_players: DataFrame
-    stg_teams: DataFrame
-    stg_salaries: DataFrame
-    stg_game_stats: DataFrame
-    int_pitcher_performance_trends: DataFrame
-    int_player_value_analysis: DataFrame
-    dim_roster: DataFrame
-    fct_player_salaries: DataFrame
-    player_performance_analysis: DataFrame
-    pitcher_salary_analysis: DataFrame
-    time_spine_daily: DataFrame
+    def __init__(self, models: Models):
+        super().__init__()
+        self._models = models
 
-    def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+    def __missing__(self, name: str) -> DataFrame:
+        df = self._models.get(name)
+        self[name] = df
+        return df
 
+    def keys(self):
+        return MODEL_LAYERS.keys()
 
-def staged(raw: RawSources) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """The four staging models of the raw feeds."""
-    return (staging.stg_players(raw.players), staging.stg_teams(raw.teams),
-            staging.stg_salaries(raw.salaries), staging.stg_game_stats(raw.games))
+    def items(self):
+        return [(n, self[n]) for n in MODEL_LAYERS]
 
 
 def build_models(spark: SparkSession, raw: RawSources, as_of: dt.date | None = None,
                  ordered: bool = True) -> Models:
-    """Define every model over ``raw`` (nothing runs until an action)."""
-    players, teams, salaries, games = staged(raw)
-    salary_fact = marts.fct_player_salaries(salaries, players, teams)
-    return Models(
-        stg_players=players,
-        stg_teams=teams,
-        stg_salaries=salaries,
-        stg_game_stats=games,
-        int_pitcher_performance_trends=intermediate.int_pitcher_performance_trends(
-            games, players, ordered=ordered),
-        int_player_value_analysis=intermediate.int_player_value_analysis(
-            games, players, salaries, ordered=ordered),
-        dim_roster=marts.dim_roster(players, teams, as_of=as_of),
-        fct_player_salaries=salary_fact,
-        player_performance_analysis=marts.player_performance_analysis(games, players, salaries),
-        pitcher_salary_analysis=marts.pitcher_salary_analysis(salary_fact, ordered=ordered),
-        time_spine_daily=marts.time_spine_daily(spark, as_of),
-    )
+    """Define every model over ``raw`` lazily (nothing runs until an action)."""
+    return Models(spark, raw, as_of=as_of, ordered=ordered)

@@ -264,10 +264,10 @@ def orphan_player_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expression_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contract lines of the salary fact whose salary is not positive or whose
-    season lies outside the contract years (the expression a caller passes)."""
+    """Contract lines of the salary fact paid by an unknown team or with a salary
+    that is not positive (the boolean expression a caller passes; NULL passes)."""
     fact = models(spark, data_dir, ordered=False).fct_player_salaries
-    return checks.expression_violations(fact, "salary > 0 AND year BETWEEN 2015 AND 2025")
+    return checks.expression_violations(fact, "team_name IS NOT NULL AND salary > 0")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,3 +339,45 @@ def incremental_salary_fact_refresh(spark: SparkSession, data_dir: str) -> DataF
     for mark in REFRESH_WATERMARKS:
         table = incremental.refresh_salary_fact(spark, raw, state, mark)
     return table
+
+
+# --- streaming --------------------------------------------------------------------------
+
+GAME_FEED = "raw_game_stats*.parquet"
+
+
+def _game_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bullpen.streaming import read_game_stream
+    return read_game_stream(spark, data_dir, file_pattern=GAME_FEED)
+
+
+def streaming_game_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage game lines continuously into a folder; the staged rows once all files are in."""
+    from bullpen.streaming import stage_game_lines
+    base = fresh_subdir(spark, "game-staging")
+    query = stage_game_lines(_game_stream(spark, data_dir), f"{base}/out", f"{base}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/out")
+
+
+def streaming_player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per player-season totals from the game-line stream; the final table."""
+    from bullpen.sources.store import VersionedTable
+    from bullpen.streaming import player_season_totals
+    base = fresh_subdir(spark, "player-season-stream")
+    query = player_season_totals(_game_stream(spark, data_dir), f"{base}/table",
+                                 f"{base}/checkpoint")
+    query.awaitTermination()
+    return VersionedTable(spark, f"{base}/table").read()
+
+
+def streaming_pitcher_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per pitcher-season totals from the game-line stream; the final table."""
+    from bullpen.sources.store import VersionedTable
+    from bullpen.streaming import pitcher_season_totals
+    base = fresh_subdir(spark, "pitcher-season-stream")
+    players = models(spark, data_dir, ordered=False).stg_players
+    query = pitcher_season_totals(_game_stream(spark, data_dir), players, f"{base}/table",
+                                  f"{base}/checkpoint")
+    query.awaitTermination()
+    return VersionedTable(spark, f"{base}/table").read()
