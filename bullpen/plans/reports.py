@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bullpen.plans.semantic import METRICS, Facts, fact_metrics, metric_query, SALARY_FACT
+from bullpen.plans.semantic import METRICS, SALARY_FACT, Facts, fact_metrics, metric_query
 
 # Saved query -> (metrics, grouping dimensions), as declared.
 SAVED_QUERIES = {
