@@ -59,9 +59,14 @@ def join_games_pitchers(games: DataFrame, pitchers: DataFrame) -> DataFrame:
 
 
 def join_game_season_totals(game_log: DataFrame, season_totals: DataFrame) -> DataFrame:
-    """Attach each pitcher-season's totals to its game lines (player and year, NULL year too)."""
-    return null_safe_join(game_log, season_totals, ["player_id", "year"], "inner",
-                          strict_keys=("player_id",))
+    """Attach each pitcher-season's totals to its game lines (player and year, NULL year too).
+
+    The per-season side is far smaller than the lines but still grows with
+    the data, so it is the hash side of a shuffle join: the lines are
+    shuffled once on (player, year) and never broadcast.
+    """
+    return null_safe_join(game_log, season_totals.hint("shuffle_hash"), ["player_id", "year"],
+                          "inner", strict_keys=("player_id",))
 
 
 def join_games_players(games: DataFrame, players: DataFrame) -> DataFrame:

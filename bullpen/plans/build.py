@@ -66,6 +66,28 @@ def full_model_build(spark: SparkSession, raw: RawSources, warehouse: Warehouse,
     return _union([_count_row(n, MODEL_LAYERS[n], built[n]) for n in MODEL_LAYERS])
 
 
+# Views whose plans are costly enough to keep while several checks read them.
+COSTLY_VIEWS = ("int_pitcher_performance_trends", "int_player_value_analysis")
+
+
+def _run_model_checks(name: str, built: dict[str, DataFrame], audit: Warehouse) -> DataFrame:
+    """Run one model's checks, storing failures; returns the graded rows (read from audit)."""
+    mine = checks.checks_of(name)
+    if not mine:
+        return None
+    model = built[name]
+    keep = name in COSTLY_VIEWS and len(mine) > 1
+    if keep:
+        built = dict(built)
+        built[name] = model.persist()
+    try:
+        graded = checks.run_checks(mine, built, audit)
+    finally:
+        if keep:
+            built[name].unpersist()
+    return graded
+
+
 def full_build_and_test(spark: SparkSession, raw: RawSources, warehouse: Warehouse,
                         audit: Warehouse, as_of: dt.date | None = None) -> DataFrame:
     """Build every model, running each model's checks right after it is built.
@@ -76,14 +98,22 @@ def full_build_and_test(spark: SparkSession, raw: RawSources, warehouse: Warehou
     graded: list[DataFrame] = []
 
     def test(name: str, built: dict[str, DataFrame]) -> None:
-        mine = checks.checks_of(name)
-        if mine:
-            graded.append(checks.run_checks(mine, built, audit))
+        rows = _run_model_checks(name, built, audit)
+        if rows is not None:
+            graded.append(rows)
 
     build_all(spark, raw, warehouse, as_of, after_each=test)
     return _union(graded)
 
 
+def quality_report(spark: SparkSession, raw: RawSources, warehouse: Warehouse,
+                   audit: Warehouse, as_of: dt.date | None = None) -> DataFrame:
+    """Build the models once, then grade all 51 checks, keeping failures in audit tables."""
+    built = build_all(spark, raw, warehouse, as_of)
+    parts = [_run_model_checks(name, built, audit) for name in MODEL_LAYERS]
+    return _union([p for p in parts if p is not None])
+
+
 def mart_facts(spark: SparkSession, raw: RawSources, warehouse: Warehouse,
                as_of: dt.date | None = None) -> Facts:
     """Write the marts once and return the metric facts over the written tables."""

@@ -271,8 +271,10 @@ def expression_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 51 declared column checks graded; failing rows kept in audit tables."""
-    return checks.quality_report(_check_models(spark, data_dir), warehouse(spark, "audit"))
+    """All 51 declared column checks graded on the built models; failing rows kept in audit tables."""
+    from bullpen.plans import build
+    return build.quality_report(spark, load_sources(spark, data_dir), warehouse(spark),
+                                warehouse(spark, "audit"), AS_OF)
 
 
 # --- whole-warehouse jobs ---------------------------------------------------------------

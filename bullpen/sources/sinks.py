@@ -40,21 +40,33 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.environment = environment
         self.default_schema = default_schema
+        self._schemas: set[str] = set()
 
     def schema_for(self, layer_schema: str | None) -> str:
         return target_schema(layer_schema, self.environment, self.default_schema)
 
+    def _ensure_schema(self, schema: str) -> None:
+        if schema not in self._schemas:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
+            self._schemas.add(schema)
+
     def publish_table(self, df: DataFrame, layer_schema: str | None, name: str) -> DataFrame:
-        """Replace table ``name`` in full and return a DataFrame reading it back."""
+        """Replace table ``name`` in full and return a DataFrame reading it back.
+
+        The new version is written completely before the catalog entry is
+        moved to it; the entry is declared with the written schema, so no
+        file footers are read to register it.
+        """
         schema = self.schema_for(layer_schema)
         location = f"{self.root}/{schema}/{name}/v-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(location)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
-        self.spark.sql(f"DROP TABLE IF EXISTS `{schema}`.`{name}`")
-        self.spark.sql(
-            f"CREATE TABLE `{schema}`.`{name}` USING parquet LOCATION '{location}'"
-        )
-        return self.spark.table(f"`{schema}`.`{name}`")
+        written = self.spark.read.parquet(location)
+        self._ensure_schema(schema)
+        qualified = f"`{schema}`.`{name}`"
+        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        self.spark.catalog.createTable(f"{schema}.{name}", path=location, source="parquet",
+                                       schema=written.schema)
+        return written
 
     def export_report(self, df: DataFrame, name: str, layer_schema: str = "mart") -> DataFrame:
         """Write a saved report as a table of the same name."""

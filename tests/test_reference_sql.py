@@ -1,6 +1,7 @@
 """Every query with reference SQL gives the same rows as DuckDB running that SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import bullpen.queries as Q
 from bullpen.queries.sql import available, reference_sql
@@ -52,8 +53,7 @@ def test_approximate_distinct_counts_within_five_percent(spark, data_root):
     m = Q.models(spark, data, ordered=False)
     exact = {r["year"]: r["n"] for r in m.stg_game_stats.selectExpr(
         "cast(year(game_date) as int) as year", "player_id").groupBy("year")
-        .agg({"player_id": "count_distinct"}).withColumnRenamed("count(DISTINCT player_id)", "n")
-        .collect()}
+        .agg(F.count_distinct("player_id").alias("n")).collect()}
     approx = {r["year"]: r["approx_players"]
               for r in Q.approx_players_with_games_by_season(spark, data).collect()}
     assert set(approx) == set(exact)
