@@ -70,21 +70,28 @@ def full_model_build(spark: SparkSession, raw: RawSources, warehouse: Warehouse,
 COSTLY_VIEWS = ("int_pitcher_performance_trends", "int_player_value_analysis")
 
 
-def _run_model_checks(name: str, built: dict[str, DataFrame], audit: Warehouse) -> DataFrame:
-    """Run one model's checks, storing failures; returns the graded rows (read from audit)."""
-    mine = checks.checks_of(name)
+def _run_model_checks(names: list[str], built: dict[str, DataFrame],
+                      audit: Warehouse) -> DataFrame | None:
+    """Run the checks of the models ``names``, storing failures; returns the graded rows.
+
+    A costly view read by more than one check is kept (memory, spilling to
+    disk) for the duration, so its plan runs once rather than once per check.
+    """
+    mine = [c for name in names for c in checks.checks_of(name)]
     if not mine:
         return None
-    model = built[name]
-    keep = name in COSTLY_VIEWS and len(mine) > 1
-    if keep:
-        built = dict(built)
-        built[name] = model.persist()
+    readers: dict[str, int] = {}
+    for check in mine:
+        for model in (check.model, check.parent):
+            if model:
+                readers[model] = readers.get(model, 0) + 1
+    kept = {name: built[name].persist() for name in COSTLY_VIEWS
+            if name in built and readers.get(name, 0) > 1}
     try:
-        graded = checks.run_checks(mine, built, audit)
+        graded = checks.run_checks(mine, {**built, **kept}, audit)
     finally:
-        if keep:
-            built[name].unpersist()
+        for df in kept.values():
+            df.unpersist()
     return graded
 
 
@@ -92,13 +99,13 @@ def full_build_and_test(spark: SparkSession, raw: RawSources, warehouse: Warehou
                         audit: Warehouse, as_of: dt.date | None = None) -> DataFrame:
     """Build every model, running each model's checks right after it is built.
 
-    Failing rows go to audit tables; a failing check only warns, so every
-    model is built whatever the checks find.
+    Failing rows go to audit tables; a failing check only warns.  One row per
+    check with its status.
     """
     graded: list[DataFrame] = []
 
     def test(name: str, built: dict[str, DataFrame]) -> None:
-        rows = _run_model_checks(name, built, audit)
+        rows = _run_model_checks([name], built, audit)
         if rows is not None:
             graded.append(rows)
 
@@ -110,8 +117,7 @@ def quality_report(spark: SparkSession, raw: RawSources, warehouse: Warehouse,
                    audit: Warehouse, as_of: dt.date | None = None) -> DataFrame:
     """Build the models once, then grade all 51 checks, keeping failures in audit tables."""
     built = build_all(spark, raw, warehouse, as_of)
-    parts = [_run_model_checks(name, built, audit) for name in MODEL_LAYERS]
-    return _union([p for p in parts if p is not None])
+    return _run_model_checks(list(MODEL_LAYERS), built, audit)
 
 
 def mart_facts(spark: SparkSession, raw: RawSources, warehouse: Warehouse,

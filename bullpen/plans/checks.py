@@ -7,6 +7,7 @@ are read from those tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -103,20 +104,51 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def _not_null_candidates(checks: list[Check], models: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """For each model with several not-null checks, its rows with a NULL in any checked column.
+
+    Violations are rare, so this set is small: the model is read once for all
+    of its not-null checks and each check's rows are then split from the
+    kept set instead of each check scanning the whole model again.
+    """
+    by_model: dict[str, list[str]] = {}
+    for check in checks:
+        if check.check_type == "not_null":
+            by_model.setdefault(check.model, []).append(check.column)
+    kept = {}
+    for model, cols in by_model.items():
+        if len(cols) > 1:
+            any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
+            kept[model] = models[model].where(any_null).persist()
+    return kept
+
+
 def run_checks(checks: list[Check], models: dict[str, DataFrame],
-               warehouse: Warehouse | None = None) -> DataFrame:
+               warehouse: Warehouse | None = None, parallelism: int = 8) -> DataFrame:
     """Grade ``checks``: one row per check with its failure count and status.
 
     Without a warehouse all checks run in one job.  With one, each check's
-    failing rows are first written to their own audit table.
+    failing rows are first written to their own audit table; those writes
+    are independent jobs, submitted ``parallelism`` at a time so the
+    scheduler can run them side by side.
     """
-    parts = []
-    for check in checks:
-        failures = failing_rows(check, models)
-        if warehouse is not None:
-            failures = warehouse.store_failures(failures, check.name)
-        parts.append(_graded(check, failures))
-    return _union(parts)
+    if warehouse is None:
+        return _union([_graded(c, failing_rows(c, models)) for c in checks])
+    candidates = _not_null_candidates(checks, models)
+
+    def store(check: Check) -> DataFrame:
+        source = models
+        if check.check_type == "not_null" and check.model in candidates:
+            source = {**models, check.model: candidates[check.model]}
+        return warehouse.store_failures(failing_rows(check, source), check.name)
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            stored = list(pool.map(store, checks))
+    finally:
+        for df in candidates.values():
+            df.unpersist()
+    return _union([_graded(c, rows) for c, rows in zip(checks, stored)])
 
 
 def quality_report(models: dict[str, DataFrame], warehouse: Warehouse | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ version; nothing is deleted.
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,14 +42,16 @@ class Warehouse:
         self.environment = environment
         self.default_schema = default_schema
         self._schemas: set[str] = set()
+        self._lock = threading.Lock()
 
     def schema_for(self, layer_schema: str | None) -> str:
         return target_schema(layer_schema, self.environment, self.default_schema)
 
     def _ensure_schema(self, schema: str) -> None:
-        if schema not in self._schemas:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
-            self._schemas.add(schema)
+        with self._lock:
+            if schema not in self._schemas:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
+                self._schemas.add(schema)
 
     def publish_table(self, df: DataFrame, layer_schema: str | None, name: str) -> DataFrame:
         """Replace table ``name`` in full and return a DataFrame reading it back.
