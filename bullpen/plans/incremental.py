@@ -5,7 +5,8 @@ the new one.  The salary fact only grows: the new lines are staged, joined
 to the whole roster and team list and written as one more part.  The season
 fact changes in place: the player-seasons touched by new lines or contracts
 are recomputed from everything loaded up to the new watermark, and a new
-version of the table is written with those player-seasons replaced.
+version of the table is committed with those player-seasons replaced; only
+the seasons they fall in are rewritten.
 
 The table lives in a ``VersionedTable``; the watermark is the commit
 marker, recorded only when the version is complete, so a run stopped midway
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from bullpen.operators.joins import null_safe_join
 from bullpen.plans import marts, staging
 from bullpen.sources.raw import RawSources
-from bullpen.sources.store import VersionedTable, replace_rows
+from bullpen.sources.store import VersionedTable
 
 
 def _utc(value: dt.datetime) -> dt.datetime:
@@ -45,13 +46,33 @@ def _loaded_between(df: DataFrame, low: dt.datetime | None, high: dt.datetime) -
     return df.where(cond)
 
 
+def _in_seasons(date_column: str, years: list[int | None]):
+    """Dates falling in any of ``years`` (None: a missing date), as plain ranges.
+
+    Range predicates on the raw column reach the Parquet reader, which skips
+    row groups of other seasons; a function of the column would not.
+    """
+    col = F.col(date_column)
+    terms = [col.isNull() if year is None else
+             (col >= F.lit(dt.date(year, 1, 1))) & (col < F.lit(dt.date(year + 1, 1, 1)))
+             for year in years]
+    if not terms:
+        return F.lit(False)
+    cond = terms[0]
+    for term in terms[1:]:
+        cond = cond | term
+    return cond
+
+
 def refresh_player_seasons(spark: SparkSession, raw: RawSources, state_dir: str,
                            watermark: dt.datetime) -> DataFrame:
     """Bring the season fact up to ``watermark`` and return the table.
 
     Touched player-seasons are those of game lines and contract lines loaded
-    since the last watermark; only their lines are read back (a semi-join on
-    player and year) and recomputed with the whole roster.
+    since the last watermark; only their lines are read back (date ranges of
+    the touched seasons at the scan, then a semi-join on player and year) and
+    recomputed with the whole roster.  The touched seasons, a short list,
+    are brought to the driver to form the ranges.
     """
     table = VersionedTable(spark, state_dir)
     low = _last_watermark(table)
@@ -63,12 +84,13 @@ def refresh_player_seasons(spark: SparkSession, raw: RawSources, state_dir: str,
                             .select("player_id", "year"))
                .distinct())
     upto = raw.loaded_until(_utc(watermark))
-    games = staging.stg_game_stats(upto.games).withColumn("year", F.year("game_date").cast("int"))
+    years = [row[0] for row in touched.select("year").distinct().collect()]
+    games = staging.stg_game_stats(upto.games.where(_in_seasons("game_date", years)))
+    games = games.withColumn("year", F.year("game_date").cast("int"))
     games = null_safe_join(games, touched, ["player_id", "year"], "left_semi").drop("year")
     fresh = marts.player_performance_analysis(games, staging.stg_players(raw.players),
                                               staging.stg_salaries(upto.salaries))
-    merged = replace_rows(table.read(), fresh, ["player_id", "year"])
-    return table.commit([table.write_part(merged)], _marker(watermark))
+    return table.merge(fresh, ["player_id", "year"], "year", _marker(watermark))
 
 
 def refresh_salary_fact(spark: SparkSession, raw: RawSources, state_dir: str,

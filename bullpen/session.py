@@ -45,11 +45,14 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster's shared working folder (``spark.checkpoint.dir``).
 
-    On a cluster this setting names storage every executor can reach.  Only
-    when it is unset (a local session) is a fresh local folder chosen and set.
+    On a cluster this setting names storage every executor can reach, and it
+    must be set: a folder on one machine would be invisible to the others.
+    Only a local-mode session without the setting gets a fresh local folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         current = tempfile.mkdtemp(prefix="bullpen-")
         spark.conf.set("spark.checkpoint.dir", current)
         spark.sparkContext.setCheckpointDir(current)

@@ -9,12 +9,20 @@ force and can simply run again.
 
 Layout under ``root``::
 
-    data/<id>/           parquet data folders
-    commits/<n>-<id>/    commit record of version n
+    data/<id>/                    parquet data folders
+    data/<id>/__bucket=<value>/   a data folder split by a bucket column
+    commits/<n>-<id>/             commit record of version n
+
+A table merged by key (``merge``) keeps one folder per value of a coarse
+bucket column, such as the season.  A merge rewrites only the buckets its
+new rows fall in; the folders of every other bucket carry over into the new
+version unchanged, so the cost of a merge follows the touched seasons, not
+the size of the table.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -25,8 +33,22 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("marker", T.StringType()),
     T.StructField("folders", T.ArrayType(T.StringType())),
+    T.StructField("table_schema", T.StringType()),
 ])
 
+BUCKET = "__bucket"
+
+
+def _bucket_value(column: str):
+    """A bucket column's value as folder text; NULL is its own bucket, 'none'."""
+    return F.coalesce(F.col(column).cast("string"), F.lit("none"))
+
+
+def bucket_of(folder: str) -> str | None:
+    """The bucket value a data folder holds, or None for an unsplit folder."""
+    leaf = folder.rsplit("/", 1)[-1]
+    return leaf.split("=", 1)[1] if leaf.startswith(f"{BUCKET}=") else None
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
@@ -57,12 +79,17 @@ class VersionedTable:
         return (self.spark.read.schema(COMMIT_SCHEMA)
                 .parquet(f"{self.root}/commits/{best[1]}").first())
 
+    def _read_folders(self, folders: list[str], schema_json: str | None) -> DataFrame:
+        if folders:
+            return self.spark.read.parquet(*[f"{self.root}/data/{f}" for f in folders])
+        return self.spark.createDataFrame([], T.StructType.fromJson(json.loads(schema_json)))
+
     def read(self) -> DataFrame | None:
         """The table at its newest version (None before the first commit)."""
         record = self.latest()
         if record is None:
             return None
-        return self.spark.read.parquet(*[f"{self.root}/data/{f}" for f in record["folders"]])
+        return self._read_folders(list(record["folders"]), record["table_schema"])
 
     def write_part(self, df: DataFrame) -> str:
         """Write ``df`` to a fresh data folder and return the folder's id."""
@@ -70,15 +97,57 @@ class VersionedTable:
         df.write.mode("errorifexists").parquet(f"{self.root}/data/{folder}")
         return folder
 
-    def commit(self, folders: list[str], marker: str) -> DataFrame:
-        """Make ``folders`` the next version, tagged with ``marker``."""
+    def write_buckets(self, df: DataFrame, bucket_column: str) -> list[str]:
+        """Write ``df`` to a fresh data folder split by ``bucket_column``; one id per bucket."""
+        folder = uuid.uuid4().hex
+        (df.withColumn(BUCKET, _bucket_value(bucket_column)).write.mode("errorifexists")
+         .partitionBy(BUCKET).parquet(f"{self.root}/data/{folder}"))
+        root, fs = self._fs(f"{self.root}/data/{folder}")
+        names = [status.getPath().getName() for status in fs.listStatus(root)
+                 if status.isDirectory()]
+        return sorted(f"{folder}/{name}" for name in names if name.startswith(f"{BUCKET}="))
+
+    def commit(self, folders: list[str], marker: str,
+               schema: T.StructType | None = None) -> DataFrame:
+        """Make ``folders`` the next version, tagged with ``marker``.
+
+        ``schema`` is recorded so that a version without data folders still
+        reads as an empty table of the right shape.
+        """
         previous = self.latest()
         version = 0 if previous is None else previous["version"] + 1
-        record = self.spark.createDataFrame([(version, marker, folders)], COMMIT_SCHEMA)
+        if schema is None and not folders and previous is not None:
+            schema_json = previous["table_schema"]
+        elif schema is None:
+            schema_json = None
+        else:
+            schema_json = schema.json()
+        record = self.spark.createDataFrame([(version, marker, folders, schema_json)],
+                                            COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").parquet(
             f"{self.root}/commits/{version}-{uuid.uuid4().hex[:8]}")
         return self.read()
 
+    def merge(self, fresh: DataFrame, keys: list[str], bucket_column: str,
+              marker: str) -> DataFrame:
+        """Commit a version in which ``fresh`` replaces the rows with its keys.
+
+        Every key must determine its bucket (the bucket column is one of the
+        keys or a function of them).  Only the buckets ``fresh`` falls in are
+        read and rewritten; the distinct bucket values come to the driver,
+        and they are few by choice of the bucket (seasons, not players).
+        """
+        record = self.latest()
+        folders = [] if record is None else list(record["folders"])
+        touched = {row[0] for row in
+                   fresh.select(_bucket_value(bucket_column)).distinct().collect()}
+        kept = [f for f in folders if bucket_of(f) not in touched]
+        hit = [f for f in folders if bucket_of(f) in touched]
+        old = self._read_folders(hit, None) if hit else None
+        merged = replace_rows(old, fresh, keys)
+        return self.commit(kept + self.write_buckets(merged, bucket_column), marker,
+                           schema=fresh.schema)
+
 
 def replace_rows(old: DataFrame | None, fresh: DataFrame, keys: list[str]) -> DataFrame:
     """``old`` without the rows whose keys appear in ``fresh`` (NULL equals NULL), plus ``fresh``."""

@@ -11,7 +11,7 @@ from bullpen.operators import aggregates as A
 from bullpen.operators import filters
 from bullpen.plans import staging
 from bullpen.schemas import RAW_GAME_STATS
-from bullpen.sources.store import VersionedTable, replace_rows
+from bullpen.sources.store import VersionedTable
 
 
 def read_game_stream(spark: SparkSession, path: str, file_pattern: str | None = None,
@@ -48,9 +48,10 @@ def stage_game_lines(stream: DataFrame, output_dir: str, checkpoint_dir: str,
     return _trigger(writer, available_now).start(output_dir)
 
 
-def _merge_into(table_dir: str, keys: list[str], finish=None):
+def _merge_into(table_dir: str, keys: list[str], bucket_column: str, finish=None):
     """foreachBatch handler: replace the batch's keys in a versioned table.
 
+    Only the table's buckets (seasons) that the batch touches are rewritten.
     A batch already committed (same batch id, after a restart) is skipped,
     so replays do not change the table.
     """
@@ -60,8 +61,7 @@ def _merge_into(table_dir: str, keys: list[str], finish=None):
         if last is not None and int(last["marker"]) >= batch_id:
             return
         rows = finish(batch) if finish is not None else batch
-        merged = replace_rows(table.read(), rows, keys)
-        table.commit([table.write_part(merged)], str(batch_id))
+        table.merge(rows, keys, bucket_column, str(batch_id))
     return handle
 
 
@@ -90,7 +90,7 @@ def player_season_totals(stream: DataFrame, table_dir: str, checkpoint_dir: str,
 
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_merge_into(table_dir, ["player_id", "year"], finish)))
+              .foreachBatch(_merge_into(table_dir, ["player_id", "year"], "year", finish)))
     return _trigger(writer, available_now).start()
 
 
@@ -124,5 +124,5 @@ def pitcher_season_totals(stream: DataFrame, players: DataFrame, table_dir: str,
 
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_merge_into(table_dir, ["player_id", "year"], finish)))
+              .foreachBatch(_merge_into(table_dir, ["player_id", "year"], "year", finish)))
     return _trigger(writer, available_now).start()
