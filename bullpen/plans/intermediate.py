@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,15 +50,24 @@ def int_pitcher_performance_trends(games: DataFrame, players: DataFrame,
 
 
 def int_player_value_analysis(games: DataFrame, players: DataFrame, salaries: DataFrame,
-                              ordered: bool = True) -> DataFrame:
+                              ordered: bool = True,
+                              stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Player-season value against salary and against the season's position averages.
 
     ``games``, ``players`` and ``salaries`` are the staging models.  Season
     rows are grouped by player, name, position and year over lines joined to
     roster rows; each is compared with the mean of its year and position and
     with its contract lines (repeated contract lines repeat the row).
+
+    The season rows feed both the comparison and the averages.  Within one
+    plan Spark cannot share them (each branch prunes different columns), so
+    the game lines would be read and totalled twice.  ``stage``, when given,
+    writes the season rows once (far fewer than the lines) and returns a
+    DataFrame reading them, and both branches read that.
     """
     seasons = A.player_value_totals(games, players)
+    if stage is not None:
+        seasons = stage(seasons)
     averages = A.league_averages(seasons)
     contracts = salaries.select("player_id", "year", "salary", "salary_millions")
     df = joins.join_league_averages(joins.join_value_salaries(seasons, contracts), averages)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bullpen.plans import intermediate, marts, staging
 from bullpen.sources.raw import RawSources
+from bullpen.sources.sinks import stage_table
 
 # Model name -> layer, in build order.
 MODEL_LAYERS = {
@@ -64,7 +65,8 @@ class Models:
     @cached_property
     def int_player_value_analysis(self) -> DataFrame:
         return intermediate.int_player_value_analysis(
-            self.stg_game_stats, self.stg_players, self.stg_salaries, ordered=self.ordered)
+            self.stg_game_stats, self.stg_players, self.stg_salaries, ordered=self.ordered,
+            stage=lambda seasons: stage_table(seasons, "player-value-seasons"))
 
     @cached_property
     def dim_roster(self) -> DataFrame:

@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bullpen.session import fresh_subdir
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a staging or intermediate model to SQL as a session view."""
@@ -27,6 +29,17 @@ def target_schema(layer_schema: str | None, environment: str, default_schema: st
     return default_schema
 
 
+def stage_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared working folder and read it back.
+
+    Used where one intermediate result feeds several branches of a plan:
+    each branch then reads the written rows instead of recomputing them.
+    """
+    location = fresh_subdir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(location)
+    return df.sparkSession.read.parquet(location)
+
+
 class Warehouse:
     """Where marts, exported reports and audit tables are written.
 
