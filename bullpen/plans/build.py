@@ -10,6 +10,7 @@ recomputing them.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bullpen.operators import quality as D
 from bullpen.plans import checks, marts, reports
-from bullpen.plans.models import MODEL_LAYERS, build_models
+from bullpen.plans.models import MODEL_LAYERS, Models, build_models
 from bullpen.plans.semantic import Facts
 from bullpen.sources.raw import RawSources
 from bullpen.sources.sinks import Warehouse, publish_view
@@ -36,27 +37,50 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def build_all(spark: SparkSession, raw: RawSources, warehouse: Warehouse,
-              as_of: dt.date | None = None, after_each=None) -> dict[str, DataFrame]:
-    """Build the eleven models in order and return them by name.
+              as_of: dt.date | None = None, after_each=None,
+              lazy: Models | None = None) -> dict[str, DataFrame]:
+    """Build the eleven models and return them by name.
 
     Views are published for staging and intermediate models and tables are
     written for marts; ``pitcher_salary_analysis`` reads the written salary
-    fact.  ``after_each(name, built)`` runs right after each model is built.
+    fact.  ``after_each(name, built)`` runs right after each model is built,
+    in build order.  Without it, the mart writes, which do not depend on one
+    another apart from that one, are submitted together so the scheduler
+    can run them side by side.
     """
-    lazy = build_models(spark, raw, as_of=as_of, ordered=True)
+    if lazy is None:
+        lazy = build_models(spark, raw, as_of=as_of, ordered=True)
     built: dict[str, DataFrame] = {}
+
+    def write_mart(name: str, salary_fact=None) -> DataFrame:
+        if name == "pitcher_salary_analysis":
+            fact = salary_fact() if callable(salary_fact) else built["fct_player_salaries"]
+            return warehouse.publish_table(marts.pitcher_salary_analysis(fact), MART_SCHEMA, name)
+        return warehouse.publish_table(getattr(lazy, name), MART_SCHEMA, name)
+
+    mart_names = [n for n, layer in MODEL_LAYERS.items() if layer == "mart"]
     for name, layer in MODEL_LAYERS.items():
-        if layer != "mart":
-            df = publish_view(getattr(lazy, name), name)
-        elif name == "pitcher_salary_analysis":
-            df = warehouse.publish_table(
-                marts.pitcher_salary_analysis(built["fct_player_salaries"]), MART_SCHEMA, name)
-        else:
-            df = warehouse.publish_table(getattr(lazy, name), MART_SCHEMA, name)
-        built[name] = df
+        if layer == "mart":
+            continue
+        built[name] = publish_view(getattr(lazy, name), name)
         if after_each is not None:
             after_each(name, built)
-    return built
+    if after_each is not None:
+        for name in mart_names:
+            built[name] = write_mart(name)
+            after_each(name, built)
+        return built
+    with ThreadPoolExecutor(max_workers=len(mart_names)) as pool:
+        futures: dict[str, object] = {}
+        for name in mart_names:
+            if name == "pitcher_salary_analysis":
+                fact = futures["fct_player_salaries"]
+                futures[name] = pool.submit(write_mart, name, fact.result)
+            else:
+                futures[name] = pool.submit(write_mart, name)
+        for name in mart_names:
+            built[name] = futures[name].result()
+    return {name: built[name] for name in MODEL_LAYERS}
 
 
 def full_model_build(spark: SparkSession, raw: RawSources, warehouse: Warehouse,
@@ -70,6 +94,16 @@ def full_model_build(spark: SparkSession, raw: RawSources, warehouse: Warehouse,
 COSTLY_VIEWS = ("int_pitcher_performance_trends", "int_player_value_analysis")
 
 
+def _check_inputs(built: dict[str, DataFrame], lazy: Models) -> dict[str, DataFrame]:
+    """The models as the checks read them.
+
+    Check results do not depend on row order, so the two intermediate views
+    are checked without their final sort (a full sort of every pitched
+    line would otherwise run only to be counted).
+    """
+    return {**built, **{n: lazy.unsorted(n) for n in COSTLY_VIEWS if n in built}}
+
+
 def _run_model_checks(names: list[str], built: dict[str, DataFrame],
                       audit: Warehouse) -> DataFrame | None:
     """Run the checks of the models ``names``, storing failures; returns the graded rows.
@@ -103,21 +137,23 @@ def full_build_and_test(spark: SparkSession, raw: RawSources, warehouse: Warehou
     check with its status.
     """
     graded: list[DataFrame] = []
+    lazy = build_models(spark, raw, as_of=as_of, ordered=True)
 
     def test(name: str, built: dict[str, DataFrame]) -> None:
-        rows = _run_model_checks([name], built, audit)
+        rows = _run_model_checks([name], _check_inputs(built, lazy), audit)
         if rows is not None:
             graded.append(rows)
 
-    build_all(spark, raw, warehouse, as_of, after_each=test)
+    build_all(spark, raw, warehouse, as_of, after_each=test, lazy=lazy)
     return _union(graded)
 
 
 def quality_report(spark: SparkSession, raw: RawSources, warehouse: Warehouse,
                    audit: Warehouse, as_of: dt.date | None = None) -> DataFrame:
     """Build the models once, then grade all 51 checks, keeping failures in audit tables."""
-    built = build_all(spark, raw, warehouse, as_of)
-    return _run_model_checks(list(MODEL_LAYERS), built, audit)
+    lazy = build_models(spark, raw, as_of=as_of, ordered=True)
+    built = build_all(spark, raw, warehouse, as_of, lazy=lazy)
+    return _run_model_checks(list(MODEL_LAYERS), _check_inputs(built, lazy), audit)
 
 
 def mart_facts(spark: SparkSession, raw: RawSources, warehouse: Warehouse,

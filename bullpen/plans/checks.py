@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bullpen.functions.columns import LEAGUES, POSITION_ABBREVIATIONS, POSITIONS
 from bullpen.operators import quality as D
@@ -93,6 +94,16 @@ def failing_rows(check: Check, models: dict[str, DataFrame]) -> DataFrame:
     raise ValueError(check.check_type)
 
 
+# One graded check: the counts come from the audit writes, one small row per check.
+GRADE_SCHEMA = T.StructType([
+    T.StructField("model", T.StringType()),
+    T.StructField("column_name", T.StringType()),
+    T.StructField("check_type", T.StringType()),
+    T.StructField("failures", T.LongType()),
+    T.StructField("status", T.StringType()),
+])
+
+
 def _graded(check: Check, failures: DataFrame) -> DataFrame:
     return failures.agg(F.count(F.lit(1)).alias("failures")).select(
         F.lit(check.model).alias("model"), F.lit(check.column).alias("column_name"),
@@ -136,19 +147,21 @@ def run_checks(checks: list[Check], models: dict[str, DataFrame],
         return _union([_graded(c, failing_rows(c, models)) for c in checks])
     candidates = _not_null_candidates(checks, models)
 
-    def store(check: Check) -> DataFrame:
+    def store(check: Check) -> int:
         source = models
         if check.check_type == "not_null" and check.model in candidates:
             source = {**models, check.model: candidates[check.model]}
-        return warehouse.store_failures(failing_rows(check, source), check.name)
+        return warehouse.store_failures_counted(failing_rows(check, source), check.name)[1]
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            stored = list(pool.map(store, checks))
+            counts = list(pool.map(store, checks))
     finally:
         for df in candidates.values():
             df.unpersist()
-    return _union([_graded(c, rows) for c, rows in zip(checks, stored)])
+    rows = [(c.model, c.column, c.check_type, n, "pass" if n == 0 else "warn")
+            for c, n in zip(checks, counts)]
+    return warehouse.spark.createDataFrame(rows, GRADE_SCHEMA)
 
 
 def quality_report(models: dict[str, DataFrame], warehouse: Warehouse | None = None) -> DataFrame:

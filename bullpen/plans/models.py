@@ -40,6 +40,7 @@ class Models:
         self.raw = raw
         self.as_of = as_of
         self.ordered = ordered
+        self._staged_seasons: DataFrame | None = None
 
     @cached_property
     def stg_players(self) -> DataFrame:
@@ -64,9 +65,29 @@ class Models:
 
     @cached_property
     def int_player_value_analysis(self) -> DataFrame:
+        return self._player_value(self.ordered)
+
+    def _player_value(self, ordered: bool) -> DataFrame:
         return intermediate.int_player_value_analysis(
-            self.stg_game_stats, self.stg_players, self.stg_salaries, ordered=self.ordered,
-            stage=lambda seasons: stage_table(seasons, "player-value-seasons"))
+            self.stg_game_stats, self.stg_players, self.stg_salaries, ordered=ordered,
+            stage=self._stage_seasons)
+
+    def _stage_seasons(self, seasons: DataFrame) -> DataFrame:
+        """Write the value analysis's season rows once per model set."""
+        if self._staged_seasons is None:
+            self._staged_seasons = stage_table(seasons, "player-value-seasons")
+        return self._staged_seasons
+
+    def unsorted(self, name: str) -> DataFrame:
+        """A model without its final sort, for jobs whose result does not depend on row order."""
+        if name == "int_pitcher_performance_trends":
+            return intermediate.int_pitcher_performance_trends(
+                self.stg_game_stats, self.stg_players, ordered=False)
+        if name == "int_player_value_analysis":
+            return self._player_value(False)
+        if name == "pitcher_salary_analysis":
+            return marts.pitcher_salary_analysis(self.fct_player_salaries, ordered=False)
+        return self.get(name)
 
     @cached_property
     def dim_roster(self) -> DataFrame:

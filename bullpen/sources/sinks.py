@@ -11,7 +11,8 @@ from __future__ import annotations
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from bullpen.session import fresh_subdir
 
@@ -73,16 +74,35 @@ class Warehouse:
         moved to it; the entry is declared with the written schema, so no
         file footers are read to register it.
         """
+        return self._publish(df, layer_schema, name)[0]
+
+    def publish_counted(self, df: DataFrame, layer_schema: str | None,
+                        name: str) -> tuple[DataFrame, int]:
+        """``publish_table`` that also returns the number of rows written.
+
+        The count is an observed metric of the write job itself, so no
+        second job reads the table back to count it.
+        """
+        written, rows = self._publish(df, layer_schema, name, count_rows=True)
+        return written, rows
+
+    def _publish(self, df: DataFrame, layer_schema: str | None, name: str,
+                 count_rows: bool = False) -> tuple[DataFrame, int | None]:
         schema = self.schema_for(layer_schema)
         location = f"{self.root}/{schema}/{name}/v-{uuid.uuid4().hex[:12]}"
+        observation = None
+        if count_rows:
+            observation = Observation(f"rows_written_{uuid.uuid4().hex}")
+            df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         df.write.mode("errorifexists").parquet(location)
+        rows = int(observation.get["rows"]) if observation is not None else None
         written = self.spark.read.parquet(location)
         self._ensure_schema(schema)
         qualified = f"`{schema}`.`{name}`"
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         self.spark.catalog.createTable(f"{schema}.{name}", path=location, source="parquet",
                                        schema=written.schema)
-        return written
+        return written, rows
 
     def export_report(self, df: DataFrame, name: str, layer_schema: str = "mart") -> DataFrame:
         """Write a saved report as a table of the same name."""
@@ -92,3 +112,8 @@ class Warehouse:
                        layer_schema: str = "audit") -> DataFrame:
         """Keep a check's failing rows in an audit table."""
         return self.publish_table(failures, layer_schema, name)
+
+    def store_failures_counted(self, failures: DataFrame, name: str,
+                               layer_schema: str = "audit") -> tuple[DataFrame, int]:
+        """Keep a check's failing rows in an audit table; also return how many there are."""
+        return self.publish_counted(failures, layer_schema, name)
