@@ -80,8 +80,14 @@ def join_value_salaries(seasons: DataFrame, salaries: DataFrame) -> DataFrame:
 
 
 def join_league_averages(seasons: DataFrame, averages: DataFrame) -> DataFrame:
-    """Left join of season rows to their year-and-position averages."""
-    return seasons.join(averages, ["year", "position"], "left")
+    """Left join of season rows to their year-and-position averages.
+
+    The averages have one row per season and position, so the join key has
+    few values: a shuffle join would send each season-position's rows to a
+    single task.  The averages are broadcast once their row count is
+    checked; beyond the limit the join falls back to a shuffle join.
+    """
+    return seasons.join(bounded_broadcast(averages), ["year", "position"], "left")
 
 
 def join_fixed_team(players: DataFrame, teams: DataFrame, team_id: str) -> DataFrame:
@@ -119,5 +125,10 @@ def join_seasons_salaries(seasons: DataFrame, salaries: DataFrame) -> DataFrame:
 
 
 def join_pitcher_year_totals(details: DataFrame, totals: DataFrame) -> DataFrame:
-    """Left join of pitcher contracts to that year's payroll totals."""
-    return details.join(totals, "year", "left")
+    """Left join of pitcher contracts to that year's payroll totals.
+
+    One totals row per season: joined on year by a shuffle, each season's
+    contracts would land in one task, so the totals are broadcast after
+    their row count is checked (fallback: a shuffle join).
+    """
+    return details.join(bounded_broadcast(totals), "year", "left")

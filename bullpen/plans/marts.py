@@ -82,8 +82,9 @@ def pitcher_salary_analysis(salary_fact: DataFrame, min_year: int = 2019,
                             ordered: bool = True) -> DataFrame:
     """Each pitcher contract from ``min_year`` on beside that year's pitcher payroll.
 
-    The per-year totals are a small aggregate joined back on year, so no
-    single task ever holds a whole season's contracts.
+    The per-year totals are a small aggregate, broadcast to the contracts
+    after a size check, so no single task ever holds a whole season's
+    contracts.
     """
     contracts = filters.filter_pitcher_contracts(salary_fact, min_year).select(
         "year", "player_id", "full_name", "salary", "salary_millions")
