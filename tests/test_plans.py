@@ -52,3 +52,20 @@ def test_report_totals_equal_fact_totals(spark, data_root):
     by_position = Q.salary_by_position_and_season(spark, data).agg(
         {"total_salary_millions": "sum"}).first()[0]
     assert float(total) == float(by_position)
+
+
+def test_few_valued_join_keys_are_broadcast_not_shuffled(spark, data_root):
+    """With Spark's size-based broadcast turned off, as for inputs of any size,
+    the joins on the season key still broadcast the per-season side (by the
+    checked hint) instead of shuffling the large side on a few-valued key."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        m = Q.models(spark, f"{data_root}/sf0.001", ordered=False)
+        for name, keys in [("int_player_value_analysis", "[year#"),
+                           ("pitcher_salary_analysis", "[year#")]:
+            plan = _plan(m.unsorted(name))
+            joins = [line for line in plan.splitlines() if "Join" in line and keys in line]
+            assert joins and all("BroadcastHashJoin" in line for line in joins), plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
