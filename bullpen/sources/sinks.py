@@ -98,11 +98,26 @@ class Warehouse:
         rows = int(observation.get["rows"]) if observation is not None else None
         written = self.spark.read.parquet(location)
         self._ensure_schema(schema)
+        self._point_table(schema, name, location, written.schema)
+        return written, rows
+
+    def _point_table(self, schema: str, name: str, location: str, columns) -> None:
+        """Point catalog entry ``schema.name`` at ``location``.
+
+        An existing entry with the same columns is moved in one catalog
+        update, so readers always find the table; otherwise it is declared
+        afresh with the written columns.
+        """
         qualified = f"`{schema}`.`{name}`"
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        if self.spark.catalog.tableExists(f"{schema}.{name}"):
+            current = self.spark.table(qualified).schema
+            if [(f.name, f.dataType) for f in current] == [(f.name, f.dataType) for f in columns]:
+                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+                self.spark.catalog.refreshTable(f"{schema}.{name}")
+                return
+            self.spark.sql(f"DROP TABLE {qualified}")
         self.spark.catalog.createTable(f"{schema}.{name}", path=location, source="parquet",
-                                       schema=written.schema)
-        return written, rows
+                                       schema=columns)
 
     def export_report(self, df: DataFrame, name: str, layer_schema: str = "mart") -> DataFrame:
         """Write a saved report as a table of the same name."""

@@ -54,3 +54,16 @@ def test_empty_merge_keeps_a_typed_table(spark, scratch):
     again = table.merge(spark.createDataFrame([("p1", 2020, 1)], SCHEMA),
                         ["player_id", "year"], "year", "1")
     assert _rows(again) == [("p1", 2020, 1)]
+
+
+def test_republishing_a_table_swaps_its_version(spark, scratch):
+    from bullpen.sources.sinks import Warehouse
+    wh = Warehouse(spark, f"{scratch}/wh", default_schema="swap_case")
+    old = wh.publish_table(spark.range(3), None, "t")
+    new = wh.publish_table(spark.range(5), None, "t")
+    assert spark.table("swap_case.t").count() == 5
+    # A reader of the earlier version keeps reading it; nothing was overwritten.
+    assert old.count() == 3 and new.count() == 5
+    wh.publish_table(spark.range(2).selectExpr("id", "id * 2 AS twice"), None, "t")
+    assert spark.table("swap_case.t").columns == ["id", "twice"]
+    assert spark.table("swap_case.t").count() == 2
