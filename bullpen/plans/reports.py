@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bullpen.plans.semantic import METRICS, SALARY_FACT, Facts, fact_metrics, metric_query
+from bullpen.plans.semantic import (METRICS, SALARY_FACT, SEASON_FACT, Facts, fact_metrics,
+                                    metric_query)
 
 # Saved query -> (metrics, grouping dimensions), as declared.
 SAVED_QUERIES = {
@@ -73,6 +74,12 @@ def cumulative_salary_by_league(facts: Facts) -> DataFrame:
                         ["player_salary__league", "metric_time__year"])
 
 
+def cumulative_home_runs_by_position(facts: Facts) -> DataFrame:
+    """Running home run total per roster position (from the season fact) through each spine year."""
+    return fact_metrics(facts, SEASON_FACT, [METRICS["cumulative_home_runs"]],
+                        ["player_season__position", "metric_time__year"])
+
+
 def approx_distinct_pitchers_by_season(salary_fact: DataFrame, min_year: int = 2019,
                                        rsd: float = 0.01) -> DataFrame:
     """Estimated distinct pitchers holding contracts per season from ``min_year`` on.
@@ -92,4 +99,5 @@ def approx_players_with_games_by_season(games: DataFrame, rsd: float = 0.01) ->
 
 
 __all__ = ["SAVED_QUERIES", "SEASON_REPORTS", "REPORTS", "report", "cumulative_salary_by_league",
+           "cumulative_home_runs_by_position",
            "approx_distinct_pitchers_by_season", "approx_players_with_games_by_season"]

@@ -179,6 +179,11 @@ def cumulative_salary_by_league(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.cumulative_salary_by_league(facts(spark, data_dir))
 
 
+def cumulative_home_runs_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running home run total per roster position through each spine year."""
+    return reports.cumulative_home_runs_by_position(facts(spark, data_dir))
+
+
 def approx_distinct_pitchers_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct pitchers with contracts per season from 2019 on."""
     return reports.approx_distinct_pitchers_by_season(
