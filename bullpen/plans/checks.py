@@ -104,6 +104,13 @@ GRADE_SCHEMA = T.StructType([
 ])
 
 
+NULL_COUNT_SCHEMA = T.StructType([
+    T.StructField("model", T.StringType()),
+    T.StructField("column_name", T.StringType()),
+    T.StructField("null_rows", T.LongType()),
+])
+
+
 def _graded(check: Check, failures: DataFrame) -> DataFrame:
     return failures.agg(F.count(F.lit(1)).alias("failures")).select(
         F.lit(check.model).alias("model"), F.lit(check.column).alias("column_name"),
@@ -134,33 +141,44 @@ def _not_null_candidates(checks: list[Check], models: dict[str, DataFrame]) -> d
     return kept
 
 
-def run_checks(checks: list[Check], models: dict[str, DataFrame],
-               warehouse: Warehouse | None = None, parallelism: int = 8) -> DataFrame:
-    """Grade ``checks``: one row per check with its failure count and status.
+def store_checks(checks: list[Check], models: dict[str, DataFrame], warehouse: Warehouse,
+                 parallelism: int = 8) -> list[tuple[DataFrame, int]]:
+    """Write each check's failing rows to its own audit table.
 
-    Without a warehouse all checks run in one job.  With one, each check's
-    failing rows are first written to their own audit table; those writes
-    are independent jobs, submitted ``parallelism`` at a time so the
-    scheduler can run them side by side.
+    Returns, per check, a DataFrame reading its audit table and its row
+    count (observed during the write).  The writes are independent jobs,
+    submitted ``parallelism`` at a time so the scheduler can run them side
+    by side; a model's not-null checks share one scan of the model.
     """
-    if warehouse is None:
-        return _union([_graded(c, failing_rows(c, models)) for c in checks])
     candidates = _not_null_candidates(checks, models)
 
-    def store(check: Check) -> int:
+    def store(check: Check) -> tuple[DataFrame, int]:
         source = models
         if check.check_type == "not_null" and check.model in candidates:
             source = {**models, check.model: candidates[check.model]}
-        return warehouse.store_failures_counted(failing_rows(check, source), check.name)[1]
+        return warehouse.store_failures_counted(failing_rows(check, source), check.name)
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            counts = list(pool.map(store, checks))
+            return list(pool.map(store, checks))
     finally:
         for df in candidates.values():
             df.unpersist()
+
+
+def run_checks(checks: list[Check], models: dict[str, DataFrame],
+               warehouse: Warehouse | None = None, parallelism: int = 8) -> DataFrame:
+    """Grade ``checks``: one row per check with its failure count and status.
+
+    Without a warehouse all checks run in one job.  With one, each check's
+    failing rows are first kept in its own audit table (``store_checks``)
+    and the counts come from those writes.
+    """
+    if warehouse is None:
+        return _union([_graded(c, failing_rows(c, models)) for c in checks])
+    stored = store_checks(checks, models, warehouse, parallelism)
     rows = [(c.model, c.column, c.check_type, n, "pass" if n == 0 else "warn")
-            for c, n in zip(checks, counts)]
+            for c, (_, n) in zip(checks, stored)]
     return warehouse.spark.createDataFrame(rows, GRADE_SCHEMA)
 
 
@@ -173,16 +191,21 @@ def _stored(df: DataFrame, warehouse: Warehouse | None, name: str) -> DataFrame:
     return warehouse.store_failures(df, name) if warehouse is not None else df
 
 
+def _failures_of(check_type: str, models: dict[str, DataFrame],
+                 warehouse: Warehouse | None) -> list[tuple[Check, DataFrame]]:
+    """Each check of ``check_type`` with its failing rows (read from its audit table if kept)."""
+    mine = [c for c in CHECKS if c.check_type == check_type]
+    if warehouse is None:
+        return [(c, failing_rows(c, models)) for c in mine]
+    return [(c, rows) for c, (rows, _) in zip(mine, store_checks(mine, models, warehouse))]
+
+
 def unique_key_violations(models: dict[str, DataFrame],
                           warehouse: Warehouse | None = None) -> DataFrame:
     """Repeated values of the five declared unique columns."""
-    parts = []
-    for check in [c for c in CHECKS if c.check_type == "unique"]:
-        rows = _stored(failing_rows(check, models), warehouse, check.name)
-        parts.append(rows.select(F.lit(check.model).alias("model"),
-                                 F.lit(check.column).alias("column_name"),
-                                 "value", "occurrences"))
-    return _union(parts)
+    return _union([rows.select(F.lit(c.model).alias("model"), F.lit(c.column).alias("column_name"),
+                               "value", "occurrences")
+                   for c, rows in _failures_of("unique", models, warehouse)])
 
 
 def not_null_violations(models: dict[str, DataFrame],
@@ -190,20 +213,20 @@ def not_null_violations(models: dict[str, DataFrame],
     """NULL counts of the 33 declared not-null columns, where above zero.
 
     Without a warehouse each model is read once for all of its columns.
+    With one, the failing rows are kept in audit tables and the counts are
+    those observed while writing them.
     """
+    mine = [c for c in CHECKS if c.check_type == "not_null"]
+    if warehouse is not None:
+        counts = [(c.model, c.column, n) for c, (_, n) in
+                  zip(mine, store_checks(mine, models, warehouse)) if n > 0]
+        return warehouse.spark.createDataFrame(counts, NULL_COUNT_SCHEMA)
     parts = []
     by_model: dict[str, list[str]] = {}
-    for check in [c for c in CHECKS if c.check_type == "not_null"]:
+    for check in mine:
         by_model.setdefault(check.model, []).append(check.column)
     for model, cols in by_model.items():
-        if warehouse is None:
-            counts = D.null_counts(models[model], cols)
-        else:
-            counts = _union([
-                _stored(D.check_not_null(models[model], c), warehouse, f"not_null_{model}_{c}")
-                .agg(F.count(F.lit(1)).alias("null_rows"))
-                .select(F.lit(c).alias("column_name"), "null_rows")
-                for c in cols])
+        counts = D.null_counts(models[model], cols)
         parts.append(counts.select(F.lit(model).alias("model"), "column_name",
                                    F.col("null_rows").cast("long").alias("null_rows")))
     return _union(parts).where(F.col("null_rows") > 0)
@@ -212,24 +235,17 @@ def not_null_violations(models: dict[str, DataFrame],
 def accepted_value_violations(models: dict[str, DataFrame],
                               warehouse: Warehouse | None = None) -> DataFrame:
     """Values outside the six declared value lists, with their row counts."""
-    parts = []
-    for check in [c for c in CHECKS if c.check_type == "accepted_values"]:
-        rows = _stored(failing_rows(check, models), warehouse, check.name)
-        parts.append(rows.select(F.lit(check.model).alias("model"),
-                                 F.lit(check.column).alias("column_name"),
-                                 "value", "occurrences"))
-    return _union(parts)
+    return _union([rows.select(F.lit(c.model).alias("model"), F.lit(c.column).alias("column_name"),
+                               "value", "occurrences")
+                   for c, rows in _failures_of("accepted_values", models, warehouse)])
 
 
 def orphan_player_violations(models: dict[str, DataFrame],
                              warehouse: Warehouse | None = None) -> DataFrame:
     """Player ids of facts and staging models that have no roster record."""
-    parts = []
-    for check in [c for c in CHECKS if c.check_type == "relationships"]:
-        rows = _stored(failing_rows(check, models), warehouse, check.name)
-        parts.append(rows.groupBy("player_id").agg(F.count(F.lit(1)).alias("row_count"))
-                     .select(F.lit(check.model).alias("model"), "player_id", "row_count"))
-    return _union(parts)
+    return _union([rows.groupBy("player_id").agg(F.count(F.lit(1)).alias("row_count"))
+                   .select(F.lit(c.model).alias("model"), "player_id", "row_count")
+                   for c, rows in _failures_of("relationships", models, warehouse)])
 
 
 def expression_violations(df: DataFrame, predicate, warehouse: Warehouse | None = None,
