@@ -131,20 +131,22 @@ def _run_model_checks(names: list[str], built: dict[str, DataFrame],
 
 def full_build_and_test(spark: SparkSession, raw: RawSources, warehouse: Warehouse,
                         audit: Warehouse, as_of: dt.date | None = None) -> DataFrame:
-    """Build every model, running each model's checks right after it is built.
+    """Build every model, starting each model's checks right after it is built.
 
-    Failing rows go to audit tables; a failing check only warns.  One row per
-    check with its status.
+    Failing rows go to audit tables; a failing check only warns, so nothing
+    downstream waits for a check: a model's checks run while the next
+    models build.  One row per check with its status, in build order.
     """
-    graded: list[DataFrame] = []
     lazy = build_models(spark, raw, as_of=as_of, ordered=True)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        pending = []
 
-    def test(name: str, built: dict[str, DataFrame]) -> None:
-        rows = _run_model_checks([name], _check_inputs(built, lazy), audit)
-        if rows is not None:
-            graded.append(rows)
+        def test(name: str, built: dict[str, DataFrame]) -> None:
+            inputs = _check_inputs(dict(built), lazy)
+            pending.append(pool.submit(_run_model_checks, [name], inputs, audit))
 
-    build_all(spark, raw, warehouse, as_of, after_each=test, lazy=lazy)
+        build_all(spark, raw, warehouse, as_of, after_each=test, lazy=lazy)
+        graded = [rows for rows in (f.result() for f in pending) if rows is not None]
     return _union(graded)
 
 
