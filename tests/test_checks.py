@@ -68,3 +68,28 @@ def test_failures_are_stored_in_audit_tables(spark, scratch):
     again = checks.run_checks(checks.checks_of("stg_players"), models).collect()
     assert sorted(map(tuple, stored)) == sorted(map(tuple, again))
     assert spark.table("audit.unique_stg_players_player_id").count() == 1
+
+
+def test_stored_counts_equal_audit_tables_for_all_checks(spark, scratch):
+    """Counts taken while writing the audit tables equal what the tables hold,
+    and the stored report equals the report computed without storing."""
+    models = _planted(spark)
+    audit = Warehouse(spark, scratch, default_schema="audit_all")
+    stored = {(r["model"], r["column_name"], r["check_type"]): r["failures"]
+              for r in checks.run_checks(checks.CHECKS, models, audit).collect()}
+    direct = {(r["model"], r["column_name"], r["check_type"]): r["failures"]
+              for r in checks.quality_report(models).collect()}
+    assert stored == direct
+    for check in checks.CHECKS:
+        held = spark.table(f"audit.{check.name}").count()
+        assert held == stored[(check.model, check.column, check.check_type)], check.name
+
+
+def test_listings_with_audit_tables_equal_listings_without(spark, scratch):
+    models = _planted(spark)
+    audit = Warehouse(spark, scratch)
+    for listing in (checks.unique_key_violations, checks.not_null_violations,
+                    checks.accepted_value_violations, checks.orphan_player_violations):
+        kept = sorted(map(tuple, listing(models, audit).collect()), key=str)
+        plain = sorted(map(tuple, listing(models).collect()), key=str)
+        assert kept == plain, listing.__name__
