@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bullpen.operators import quality as D
 from bullpen.plans import checks, marts, reports
@@ -167,14 +168,28 @@ def mart_facts(spark: SparkSession, raw: RawSources, warehouse: Warehouse,
                  roster=built["dim_roster"], spine=built["time_spine_daily"])
 
 
-def export_saved_queries(facts: Facts, warehouse: Warehouse) -> DataFrame:
-    """Export the seven saved reports as tables in the mart schema; one row per report."""
-    parts = []
-    for name in reports.SAVED_QUERIES:
-        table = warehouse.export_report(reports.report(facts, name), name, MART_SCHEMA)
-        parts.append(table.agg(F.count(F.lit(1)).alias("row_count"))
-                     .select(F.lit(name).alias("report"), "row_count"))
-    return _union(parts)
+# One exported report and the rows written for it.
+EXPORT_SCHEMA = T.StructType([
+    T.StructField("report", T.StringType()),
+    T.StructField("row_count", T.LongType()),
+])
+
+
+def export_saved_queries(facts: Facts, warehouse: Warehouse, parallelism: int = 8) -> DataFrame:
+    """Export the seven saved reports as tables in the mart schema; one row per report.
+
+    The reports read only the written marts and not one another, so their
+    writes are submitted together; each row count is observed during its
+    write.
+    """
+    names = list(reports.SAVED_QUERIES)
+
+    def export(name: str) -> int:
+        return warehouse.publish_counted(reports.report(facts, name), MART_SCHEMA, name)[1]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        counts = list(pool.map(export, names))
+    return warehouse.spark.createDataFrame(list(zip(names, counts)), EXPORT_SCHEMA)
 
 
 def source_freshness(raw: RawSources, now: dt.datetime) -> DataFrame:
