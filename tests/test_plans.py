@@ -69,3 +69,12 @@ def test_few_valued_join_keys_are_broadcast_not_shuffled(spark, data_root):
             assert joins and all("BroadcastHashJoin" in line for line in joins), plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_value_analysis_reads_staged_seasons_not_game_lines(spark, data_root):
+    """The season rows feed two branches; both read the staged rows, so the
+    game lines are scanned once (when staging), not once per branch."""
+    m = Q.models(spark, f"{data_root}/sf0.001", ordered=False)
+    plan = _plan(m.int_player_value_analysis)
+    assert "raw_game_stats" not in plan
+    assert plan.count("player-value-seasons") >= 2
