@@ -10,7 +10,7 @@ recomputing them.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,9 +53,10 @@ def build_all(spark: SparkSession, raw: RawSources, warehouse: Warehouse,
         lazy = build_models(spark, raw, as_of=as_of, ordered=True)
     built: dict[str, DataFrame] = {}
 
-    def write_mart(name: str, salary_fact=None) -> DataFrame:
+    def write_mart(name: str, salary_fact: Future | None = None) -> DataFrame:
         if name == "pitcher_salary_analysis":
-            fact = salary_fact() if callable(salary_fact) else built["fct_player_salaries"]
+            # Reads the written salary fact, from ``built`` or from its pending write.
+            fact = salary_fact.result() if salary_fact else built["fct_player_salaries"]
             return warehouse.publish_table(marts.pitcher_salary_analysis(fact), MART_SCHEMA, name)
         return warehouse.publish_table(getattr(lazy, name), MART_SCHEMA, name)
 
@@ -72,13 +73,10 @@ def build_all(spark: SparkSession, raw: RawSources, warehouse: Warehouse,
             after_each(name, built)
         return built
     with ThreadPoolExecutor(max_workers=len(mart_names)) as pool:
-        futures: dict[str, object] = {}
+        futures: dict[str, Future] = {}
         for name in mart_names:
-            if name == "pitcher_salary_analysis":
-                fact = futures["fct_player_salaries"]
-                futures[name] = pool.submit(write_mart, name, fact.result)
-            else:
-                futures[name] = pool.submit(write_mart, name)
+            pending_fact = futures.get("fct_player_salaries")
+            futures[name] = pool.submit(write_mart, name, pending_fact)
         for name in mart_names:
             built[name] = futures[name].result()
     return {name: built[name] for name in MODEL_LAYERS}
