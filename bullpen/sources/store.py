@@ -28,6 +28,7 @@ import uuid
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -55,29 +56,18 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
     def latest(self) -> Row | None:
-        """The newest complete commit record, or None."""
-        root, fs = self._fs(f"{self.root}/commits")
-        if not fs.exists(root):
-            return None
-        best = None
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            number = name.split("-", 1)[0]
-            if not number.isdigit():
-                continue
-            done, _ = self._fs(f"{self.root}/commits/{name}/_SUCCESS")
-            if fs.exists(done) and (best is None or int(number) > best[0]):
-                best = (int(number), name)
-        if best is None:
+        """The newest commit record, or None before the first commit.
+
+        Each record is a single Parquet file, put in place whole when its
+        write job commits, so every record that can be read is complete.
+        """
+        try:
+            records = self.spark.read.schema(COMMIT_SCHEMA).parquet(
+                f"{self.root}/commits/*/*.parquet")
+        except AnalysisException:
             return None
-        return (self.spark.read.schema(COMMIT_SCHEMA)
-                .parquet(f"{self.root}/commits/{best[1]}").first())
+        return records.orderBy(F.col("version").desc()).first()
 
     def _read_folders(self, folders: list[str], schema_json: str | None) -> DataFrame:
         if folders:
@@ -97,15 +87,15 @@ class VersionedTable:
         df.write.mode("errorifexists").parquet(f"{self.root}/data/{folder}")
         return folder
 
-    def write_buckets(self, df: DataFrame, bucket_column: str) -> list[str]:
-        """Write ``df`` to a fresh data folder split by ``bucket_column``; one id per bucket."""
+    def write_buckets(self, df: DataFrame, bucket_column: str, buckets: set[str]) -> list[str]:
+        """Write ``df`` to a fresh data folder split by ``bucket_column``; one id per bucket.
+
+        ``buckets`` are the bucket values ``df`` holds, each with at least one row.
+        """
         folder = uuid.uuid4().hex
         (df.withColumn(BUCKET, _bucket_value(bucket_column)).write.mode("errorifexists")
          .partitionBy(BUCKET).parquet(f"{self.root}/data/{folder}"))
-        root, fs = self._fs(f"{self.root}/data/{folder}")
-        names = [status.getPath().getName() for status in fs.listStatus(root)
-                 if status.isDirectory()]
-        return sorted(f"{folder}/{name}" for name in names if name.startswith(f"{BUCKET}="))
+        return sorted(f"{folder}/{BUCKET}={value}" for value in buckets)
 
     def commit(self, folders: list[str], marker: str,
                schema: T.StructType | None = None) -> DataFrame:
@@ -144,8 +134,9 @@ class VersionedTable:
         kept = [f for f in folders if bucket_of(f) not in touched]
         hit = [f for f in folders if bucket_of(f) in touched]
         old = self._read_folders(hit, None) if hit else None
+        # Every touched bucket keeps at least its fresh rows, and no other bucket is written.
         merged = replace_rows(old, fresh, keys)
-        return self.commit(kept + self.write_buckets(merged, bucket_column), marker,
+        return self.commit(kept + self.write_buckets(merged, bucket_column, touched), marker,
                            schema=fresh.schema)
 
 
