@@ -3,6 +3,8 @@ and the daily date spine."""
 
 from __future__ import annotations
 
+from typing import Callable
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,15 +81,20 @@ def player_performance_analysis(games: DataFrame, players: DataFrame,
 
 
 def pitcher_salary_analysis(salary_fact: DataFrame, min_year: int = 2019,
-                            ordered: bool = True) -> DataFrame:
+                            ordered: bool = True,
+                            stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Each pitcher contract from ``min_year`` on beside that year's pitcher payroll.
 
     The per-year totals are a small aggregate, broadcast to the contracts
     after a size check, so no single task ever holds a whole season's
-    contracts.
+    contracts.  The contracts feed the rows, the totals and that check;
+    ``stage``, when given, writes them once so a salary fact that is still
+    a plan (not a written table) is not derived three times.
     """
     contracts = filters.filter_pitcher_contracts(salary_fact, min_year).select(
         "year", "player_id", "full_name", "salary", "salary_millions")
+    if stage is not None:
+        contracts = stage(contracts)
     totals = A.pitcher_payroll_totals(contracts).select(
         "year", "total_pitchers",
         F.col("total_salary_millions").cast("decimal(28,6)").alias("team_total_salary_millions"),

@@ -7,6 +7,7 @@ report does not plan the other models.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,8 @@ class Models:
         self.raw = raw
         self.as_of = as_of
         self.ordered = ordered
-        self._staged_seasons: DataFrame | None = None
+        self._staged: dict[str, DataFrame] = {}
+        self._stage_lock = threading.Lock()
 
     @cached_property
     def stg_players(self) -> DataFrame:
@@ -70,13 +72,16 @@ class Models:
     def _player_value(self, ordered: bool) -> DataFrame:
         return intermediate.int_player_value_analysis(
             self.stg_game_stats, self.stg_players, self.stg_salaries, ordered=ordered,
-            stage=self._stage_seasons)
+            stage=self._stage_once("player-value-seasons"))
 
-    def _stage_seasons(self, seasons: DataFrame) -> DataFrame:
-        """Write the value analysis's season rows once per model set."""
-        if self._staged_seasons is None:
-            self._staged_seasons = stage_table(seasons, "player-value-seasons")
-        return self._staged_seasons
+    def _stage_once(self, label: str):
+        """A stage function that writes its input once per model set under ``label``."""
+        def stage(df: DataFrame) -> DataFrame:
+            with self._stage_lock:
+                if label not in self._staged:
+                    self._staged[label] = stage_table(df, label)
+                return self._staged[label]
+        return stage
 
     def unsorted(self, name: str) -> DataFrame:
         """A model without its final sort, for jobs whose result does not depend on row order."""
@@ -86,7 +91,7 @@ class Models:
         if name == "int_player_value_analysis":
             return self._player_value(False)
         if name == "pitcher_salary_analysis":
-            return marts.pitcher_salary_analysis(self.fct_player_salaries, ordered=False)
+            return self._pitcher_salaries(False)
         return self.get(name)
 
     @cached_property
@@ -104,7 +109,11 @@ class Models:
 
     @cached_property
     def pitcher_salary_analysis(self) -> DataFrame:
-        return marts.pitcher_salary_analysis(self.fct_player_salaries, ordered=self.ordered)
+        return self._pitcher_salaries(self.ordered)
+
+    def _pitcher_salaries(self, ordered: bool) -> DataFrame:
+        return marts.pitcher_salary_analysis(self.fct_player_salaries, ordered=ordered,
+                                             stage=self._stage_once("pitcher-contracts"))
 
     @cached_property
     def time_spine_daily(self) -> DataFrame:
