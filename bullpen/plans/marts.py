@@ -63,11 +63,16 @@ def player_performance_analysis(games: DataFrame, players: DataFrame,
     All lines count, unknown players included; the season rows are built
     before any join, then meet every roster row and contract line of their
     player (and year), so repeats on those sides multiply.
+
+    Both joins are left joins keyed on the season rows alone, so their order
+    does not change the result.  The contracts join comes first: the season
+    totals are already partitioned by (player, year), so only the contracts
+    are shuffled for it, and the season rows move once more, for the roster.
     """
     seasons = A.player_season_totals(games)
     roster = players.select("player_id", "full_name", "position")
     contracts = salaries.select("player_id", "year", "salary", "salary_millions")
-    df = joins.join_seasons_salaries(joins.join_seasons_players(seasons, roster), contracts)
+    df = joins.join_seasons_players(joins.join_seasons_salaries(seasons, contracts), roster)
     salary = F.col("salary")
     return df.select(
         C.player_season_key(F.col("player_id"), F.col("year")).alias("player_season_id"),
