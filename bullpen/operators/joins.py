@@ -105,8 +105,12 @@ def join_fixed_team(players: DataFrame, teams: DataFrame, team_id: str) -> DataF
 
 
 def join_salaries_players(salaries: DataFrame, players: DataFrame) -> DataFrame:
-    """Left join of contract lines to roster rows on player_id."""
-    return salaries.join(players, "player_id", "left")
+    """Left join of contract lines to roster rows on player_id.
+
+    The roster is broadcast after a size check, so the contract lines are
+    not shuffled; beyond the limit this is a shuffle join.
+    """
+    return salaries.join(bounded_broadcast(players), "player_id", "left")
 
 
 def join_salaries_teams(salaries: DataFrame, teams: DataFrame) -> DataFrame:

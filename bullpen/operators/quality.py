@@ -8,6 +8,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bullpen.operators.joins import bounded_broadcast
+
 
 def as_text(col: Column) -> Column:
     """A value as text; booleans as 'true' or 'false'."""
@@ -44,9 +46,14 @@ def check_accepted_values(df: DataFrame, column: str, values: list) -> DataFrame
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame,
                         field: str) -> DataFrame:
-    """Child rows whose non-NULL ``column`` matches no parent ``field``."""
+    """Child rows whose non-NULL ``column`` matches no parent ``field``.
+
+    The child may be every game line; the parent keys (a roster) are
+    broadcast after a size check so the lines are not shuffled for the
+    check, with a shuffle anti-join beyond the limit.
+    """
     keys = parent.select(F.col(field).alias(column)).where(F.col(column).isNotNull()).distinct()
-    return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
+    return child.where(F.col(column).isNotNull()).join(bounded_broadcast(keys), column, "left_anti")
 
 
 def check_expression(df: DataFrame, predicate: Column | str) -> DataFrame:
