@@ -78,3 +78,18 @@ def test_value_analysis_reads_staged_seasons_not_game_lines(spark, data_root):
     plan = _plan(m.int_player_value_analysis)
     assert "raw_game_stats" not in plan
     assert plan.count("player-value-seasons") >= 2
+
+
+def test_relationship_check_does_not_shuffle_game_lines(spark, data_root):
+    from bullpen.plans import checks
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        models = Q.models(spark, f"{data_root}/sf0.001", ordered=False).as_dict()
+        check = next(c for c in checks.CHECKS
+                     if c.model == "stg_game_stats" and c.check_type == "relationships")
+        plan = _plan(checks.failing_rows(check, models))
+        assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+        assert "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
