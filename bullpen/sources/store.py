@@ -129,15 +129,21 @@ class VersionedTable:
         """
         record = self.latest()
         folders = [] if record is None else list(record["folders"])
-        touched = {row[0] for row in
-                   fresh.select(_bucket_value(bucket_column)).distinct().collect()}
-        kept = [f for f in folders if bucket_of(f) not in touched]
-        hit = [f for f in folders if bucket_of(f) in touched]
-        old = self._read_folders(hit, None) if hit else None
-        # Every touched bucket keeps at least its fresh rows, and no other bucket is written.
-        merged = replace_rows(old, fresh, keys)
-        return self.commit(kept + self.write_buckets(merged, bucket_column, touched), marker,
-                           schema=fresh.schema)
+        # ``fresh`` is read three times (its buckets, its keys, its rows); keep
+        # it rather than derive it again each time.
+        fresh = fresh.persist()
+        try:
+            touched = {row[0] for row in
+                       fresh.select(_bucket_value(bucket_column)).distinct().collect()}
+            kept = [f for f in folders if bucket_of(f) not in touched]
+            hit = [f for f in folders if bucket_of(f) in touched]
+            old = self._read_folders(hit, None) if hit else None
+            # Every touched bucket keeps at least its fresh rows; no other bucket is written.
+            merged = replace_rows(old, fresh, keys)
+            written = self.write_buckets(merged, bucket_column, touched)
+        finally:
+            fresh.unpersist()
+        return self.commit(kept + written, marker, schema=fresh.schema)
 
 
 def replace_rows(old: DataFrame | None, fresh: DataFrame, keys: list[str]) -> DataFrame:
