@@ -4,7 +4,9 @@ holds the raw feeds as ``raw_players.parquet``, ``raw_teams.parquet``,
 DataFrame.
 
 Jobs that publish tables write them under a fresh folder of the shared
-working folder (``spark.checkpoint.dir``).  Jobs that depend on a date run
+working folder (``spark.checkpoint.dir``); so do the value analysis and the
+pitcher payroll mart for the intermediate rows they stage once and read
+twice.  Jobs that depend on a date run
 as of ``AS_OF`` so their results are reproducible; the underlying plan
 functions take any date.
 """
