@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from bullpen.functions import columns as C
 from bullpen.functions.numeric import mean
-from bullpen.schemas import INNINGS
 
 SEASON_INNINGS = "decimal(15,1)"
 
@@ -169,7 +168,7 @@ def pitcher_payroll_totals(contracts: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "INNINGS", "VALUE_TOTALS", "SEASON_TOTALS", "season_year", "line_totals",
+    "VALUE_TOTALS", "SEASON_TOTALS", "season_year", "line_totals",
     "pitcher_season_totals", "player_value_totals", "league_averages",
     "player_season_totals", "pitcher_payroll_totals",
 ]
