@@ -91,9 +91,11 @@ class SignatureTree:
         """For a set, later sets with ``100 * shared >= percent * united`` elements; exact."""
         marked = np.zeros(len(self.distinct), bool)
         for a, b in self.candidates(percent):
+            if not len(a):
+                continue
             order = np.argsort(a, kind="stable")
             a, b = a[order], b[order]
-            starts = np.flatnonzero(np.append(True, a[1:] != a[:-1])) if len(a) else []
+            starts = np.flatnonzero(np.append(True, a[1:] != a[:-1]))
             for start, end in zip(starts, [*starts[1:], len(a)], strict=True):
                 one, others = int(a[start]), b[start:end]
                 own = self.numbers[self.ends[one] - self.sizes[one]:self.ends[one]]
