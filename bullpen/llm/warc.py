@@ -179,4 +179,5 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         records.where("record_type = 'metadata'").groupBy(about)
         .agg(F.collect_list(F.struct(F.col("record_id").alias("id"), "fields")).alias("metadata")))
     responses = records.where("record_type in ('response', 'revisit')").drop("concurrent_to", "fields")
-    return responses.join(requests, "record_id", "left").join(metadata, "record_id", "left")
+    # Spark knows the size of the list of archives, not of their records, and would broadcast these.
+    return responses.join(requests.hint("merge"), "record_id", "left").join(metadata.hint("merge"), "record_id", "left")
