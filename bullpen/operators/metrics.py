@@ -21,7 +21,9 @@ def attach_entity_dimensions(fact: DataFrame, roster: DataFrame, columns: list[s
 
 
 def metric_time_rollup(date_col: Column, grain: str = "year") -> Column:
-    """Truncate a date to the start of its ``grain`` (stays a DATE)."""
+    """Truncate a date to the start of its year (stays a DATE), the only declared grain."""
+    if grain != "year":
+        raise ValueError(f"season dates have the grain year, not {grain!r}")
     return F.trunc(date_col, grain)
 
 

@@ -134,16 +134,19 @@ def fact_metrics(facts: Facts, fact: str, metrics: list[Metric], group_by: list[
         table = K.attach_entity_dimensions(table, facts.roster, roster_columns)
     cumulative = [m for m in metrics if m.kind == "cumulative"]
     plain = [m for m in metrics if m.kind != "cumulative"]
+    if cumulative and "metric_time__year" not in group_by:
+        # Without a time key a running total has reached its end: the sum of all rows.
+        totals = {m.name: F.sum(m.column).cast(m.output_type or "long") for m in cumulative}
+        df = K.aggregate_metrics(table, {m.name: _aggregate(m) for m in plain} | totals, by)
+        return K.fill_zero(df, [m.name for m in plain if m.fill_zero] + list(totals))
     if cumulative:
-        if plain or "metric_time__year" not in group_by:
-            raise ValueError("a running total is grouped by metric_time__year alone or with keys")
         others = {k: v for k, v in by.items() if k != "metric_time__year"}
-        out = None
-        for m in cumulative:
-            part = K.cumulative_metric(table, F.col(m.column), F.col("year"), _spine_years(facts),
-                                       others, m.name, m.output_type or "long")
-            out = part if out is None else out.join(part, [*others, "metric_time__year"], "full")
-        return out.select(*group_by, *[m.name for m in cumulative])
+        sides = [K.cumulative_metric(table, F.col(m.column), F.col("year"), _spine_years(facts),
+                                     others, m.name, m.output_type or "long") for m in cumulative]
+        if plain:
+            sides.append(K.aggregate_metrics(table, {m.name: _aggregate(m) for m in plain}, by))
+        return K.combine_fact_metrics(sides, group_by, [m.name for m in metrics],
+                                      [m.name for m in plain if m.fill_zero])
     df = K.aggregate_metrics(table, {m.name: _aggregate(m) for m in plain}, by)
     return K.fill_zero(df, [m.name for m in plain if m.fill_zero])
 
