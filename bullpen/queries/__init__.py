@@ -274,7 +274,8 @@ def expression_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract lines of the salary fact paid by an unknown team or with a salary
     that is not positive (the boolean expression a caller passes; NULL passes)."""
     fact = models(spark, data_dir, ordered=False).fct_player_salaries
-    return checks.expression_violations(fact, "team_name IS NOT NULL AND salary > 0")
+    failing = checks.expression_violations(fact, "team_name IS NOT NULL AND salary > 0")
+    return warehouse(spark, "audit").store_failures(failing, "expression_fct_player_salaries")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,12 +353,10 @@ def incremental_salary_fact_refresh(spark: SparkSession, data_dir: str) -> DataF
 
 # --- streaming --------------------------------------------------------------------------
 
-GAME_FEED = "raw_game_stats*.parquet"
-
-
 def _game_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The game feed as a stream, whether it is one file or a folder of part files."""
     from bullpen.streaming import read_game_stream
-    return read_game_stream(spark, data_dir, file_pattern=GAME_FEED)
+    return read_game_stream(spark, f"{data_dir}/raw_game_stats*.parquet")
 
 
 def streaming_game_staging(spark: SparkSession, data_dir: str) -> DataFrame:

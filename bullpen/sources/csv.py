@@ -2,28 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bullpen.schemas import GAME_LINE
 
 
+# Stands for a quoted empty field while reading, as the reader makes unquoted empty fields NULL.
+EMPTY = "\u0001"
+
+
+def _typed(field: T.StructField) -> Column:
+    """A trimmed text field as its declared type; one that does not fit fails the load."""
+    text = F.trim(F.when(F.col(field.name) == EMPTY, "").otherwise(F.col(field.name)))
+    if isinstance(field.dataType, T.StringType):
+        return text.alias(field.name)
+    text = F.nullif(text, F.lit(""))
+    value = text.try_cast(field.dataType)
+    fits = value.isNotNull()
+    if isinstance(field.dataType, T.DateType):
+        fits = fits & text.rlike(r"^\d{4}-\d{2}-\d{2}$")
+    elif isinstance(field.dataType, T.DecimalType):
+        fits = fits & (text.try_cast("decimal(38,18)") == value)  # no digits may be rounded away
+    bad = F.raise_error(F.concat(F.lit(f"not a {field.dataType.simpleString()} in {field.name}: "), text))
+    return F.when(text.isNull() | F.coalesce(fits, F.lit(False)), value).otherwise(bad).alias(field.name)
+
+
 def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read header CSV files at ``path`` with a declared schema.
 
-    Spaces around fields are removed, an empty field is NULL and a field that
-    does not parse as its declared type fails the whole load (FAILFAST).
+    Spaces (U+0020) around fields are removed, quoted ones too; other white space
+    is kept.  An empty field is NULL, a quoted empty text stays empty.  A line with
+    too many or too few fields, or a field that does not parse exactly as its
+    declared type, fails the whole load.
     """
-    return (
-        spark.read.schema(schema)
+    texts = T.StructType([T.StructField(field.name, T.StringType()) for field in schema])
+    rows = (
+        spark.read.schema(texts)
         .option("header", "true")
         .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", "true")
-        .option("ignoreTrailingWhiteSpace", "true")
-        .option("dateFormat", "yyyy-MM-dd")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("emptyValue", EMPTY)
         .option("enforceSchema", "false")
         .csv(path)
     )
+    return rows.select(*map(_typed, schema))
 
 
 def load_game_lines_csv(spark: SparkSession, path: str) -> DataFrame:
