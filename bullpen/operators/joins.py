@@ -20,10 +20,10 @@ BROADCAST_ROW_LIMIT = 100_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unmarked, so the join falls back to a shuffle join.
+    Each task counts its own rows and sends one number.  A larger side is
+    returned unmarked, so the join falls back to a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 
@@ -53,11 +53,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str,
     return joined.select(*merged, *rest)
 
 
-def join_games_pitchers(games: DataFrame, pitchers: DataFrame) -> DataFrame:
-    """Inner join of game lines to roster pitchers on player_id."""
-    return games.join(pitchers, "player_id", "inner")
-
-
 def join_game_season_totals(game_log: DataFrame, season_totals: DataFrame) -> DataFrame:
     """Attach each pitcher-season's totals to its game lines (player and year, NULL year too).
 
@@ -69,11 +64,6 @@ def join_game_season_totals(game_log: DataFrame, season_totals: DataFrame) -> Da
                           "inner", strict_keys=("player_id",))
 
 
-def join_games_players(games: DataFrame, players: DataFrame) -> DataFrame:
-    """Inner join on player_id; lines of unknown players drop out."""
-    return games.join(players, "player_id", "inner")
-
-
 def join_value_salaries(seasons: DataFrame, salaries: DataFrame) -> DataFrame:
     """Left join of season rows to contract lines on player and year."""
     return seasons.join(salaries, ["player_id", "year"], "left")

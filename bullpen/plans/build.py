@@ -57,14 +57,16 @@ def build_all(spark: SparkSession, raw: RawSources, warehouse: Warehouse,
         if name == "pitcher_salary_analysis":
             # Reads the written salary fact, from ``built`` or from its pending write.
             fact = salary_fact.result() if salary_fact else built["fct_player_salaries"]
-            return warehouse.publish_table(marts.pitcher_salary_analysis(fact), MART_SCHEMA, name)
+            return warehouse.publish_table(marts.pitcher_salary_analysis(fact, ordered=False),
+                                           MART_SCHEMA, name)
         return warehouse.publish_table(getattr(lazy, name), MART_SCHEMA, name)
 
     mart_names = [n for n, layer in MODEL_LAYERS.items() if layer == "mart"]
     for name, layer in MODEL_LAYERS.items():
         if layer == "mart":
             continue
-        built[name] = publish_view(getattr(lazy, name), name)
+        publish_view(lazy.live(name), name)
+        built[name] = getattr(lazy, name)  # this job may read rows that it staged; the view does not
         if after_each is not None:
             after_each(name, built)
     if after_each is not None:
@@ -159,11 +161,12 @@ def quality_report(spark: SparkSession, raw: RawSources, warehouse: Warehouse,
 
 def mart_facts(spark: SparkSession, raw: RawSources, warehouse: Warehouse,
                as_of: dt.date | None = None) -> Facts:
-    """Write the marts once and return the metric facts over the written tables."""
-    built = build_all(spark, raw, warehouse, as_of)
-    return Facts(salary_fact=built["fct_player_salaries"],
-                 season_fact=built["player_performance_analysis"],
-                 roster=built["dim_roster"], spine=built["time_spine_daily"])
+    """Write the four marts that metrics read, and return the metric facts over these tables."""
+    lazy = build_models(spark, raw, as_of=as_of, ordered=False)
+    names = ["fct_player_salaries", "player_performance_analysis", "dim_roster", "time_spine_daily"]
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        written = pool.map(lambda n: warehouse.publish_table(getattr(lazy, n), MART_SCHEMA, n), names)
+        return Facts(*written)
 
 
 # One exported report and the rows written for it.

@@ -1,16 +1,16 @@
 """Incremental refresh of the two facts as contract and game lines arrive.
 
 Each run takes the rows loaded after the last recorded watermark and up to
-the new one.  The salary fact only grows: the new lines are staged, joined
-to the whole roster and team list and written as one more part.  The season
-fact changes in place: the player-seasons touched by new lines or contracts
-are recomputed from everything loaded up to the new watermark, and a new
-version of the table is committed with those player-seasons replaced; only
-the seasons they fall in are rewritten.
-
-The table lives in a ``VersionedTable``; the watermark is the commit
-marker, recorded only when the version is complete, so a run stopped midway
-and run again leaves the same table.
+the new one.  What is kept between runs holds no roster or team attributes:
+season totals per player and year, and staged contract lines.  The facts are
+joined from these and the current roster and team list, so a player or team
+that is added, edited or removed shows in every row at once.  Only the season
+totals that new game lines touch are recomputed, and only their seasons are
+rewritten; contract lines are appended as one more part.
+
+The kept tables are ``VersionedTable``s; the watermark is the commit marker,
+recorded only when the version is complete, so a run stopped midway and run
+again leaves the same table.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bullpen.operators.aggregates import player_season_totals
 from bullpen.operators.joins import null_safe_join
 from bullpen.plans import marts, staging
 from bullpen.sources.raw import RawSources
@@ -52,50 +53,42 @@ def _in_seasons(date_column: str, years: list[int | None]):
     Range predicates on the raw column reach the Parquet reader, which skips
     row groups of other seasons; a function of the column would not.
     """
-    col = F.col(date_column)
-    terms = [col.isNull() if year is None else
-             (col >= F.lit(dt.date(year, 1, 1))) & (col < F.lit(dt.date(year + 1, 1, 1)))
-             for year in years]
-    if not terms:
-        return F.lit(False)
-    cond = terms[0]
-    for term in terms[1:]:
-        cond = cond | term
+    col, cond = F.col(date_column), F.lit(False)
+    for year in years:
+        start, end = (F.make_date(F.lit(y), F.lit(1), F.lit(1)) for y in (year, (year or 0) + 1))
+        cond = cond | (col.isNull() if year is None else (col >= start) & (col < end))
     return cond
 
 
 def refresh_player_seasons(spark: SparkSession, raw: RawSources, state_dir: str,
                            watermark: dt.datetime) -> DataFrame:
-    """Bring the season fact up to ``watermark`` and return the table.
+    """Bring the season totals up to ``watermark`` and return the season fact.
 
-    Touched player-seasons are those of game lines and contract lines loaded
-    since the last watermark; only their lines are read back (date ranges of
-    the touched seasons at the scan, then a semi-join on player and year) and
-    recomputed with the whole roster.  The touched seasons, a short list,
-    are brought to the driver to form the ranges.
+    Touched player-seasons are those of game lines loaded since the last
+    watermark; only their lines are read back (date ranges of the touched
+    seasons at the scan, then a semi-join on player and year).  The touched
+    seasons, a short list, are brought to the driver to form the ranges.
     """
     table = VersionedTable(spark, state_dir)
     low = _last_watermark(table)
-    if low is not None and _utc(watermark) <= low:
-        return table.read()
-    touched = (staging.stg_game_stats(_loaded_between(raw.games, low, watermark))
-               .select("player_id", F.year("game_date").cast("int").alias("year"))
-               .unionByName(staging.stg_salaries(_loaded_between(raw.salaries, low, watermark))
-                            .select("player_id", "year"))
-               .distinct())
-    upto = raw.loaded_until(_utc(watermark))
-    years = [row[0] for row in touched.select("year").distinct().collect()]
-    games = staging.stg_game_stats(upto.games.where(_in_seasons("game_date", years)))
-    games = games.withColumn("year", F.year("game_date").cast("int"))
-    games = null_safe_join(games, touched, ["player_id", "year"], "left_semi").drop("year")
-    fresh = marts.player_performance_analysis(games, staging.stg_players(raw.players),
-                                              staging.stg_salaries(upto.salaries))
-    return table.merge(fresh, ["player_id", "year"], "year", _marker(watermark))
+    reached = _utc(watermark) if low is None else max(low, _utc(watermark))
+    upto = raw.loaded_until(reached)
+    if low == reached:
+        totals = table.read()
+    else:
+        touched = (staging.stg_game_stats(_loaded_between(raw.games, low, reached))
+                   .select("player_id", F.year("game_date").cast("int").alias("year")).distinct())
+        years = [row[0] for row in touched.select("year").distinct().collect()]
+        games = staging.stg_game_stats(upto.games.where(_in_seasons("game_date", years)))
+        games = games.withColumn("year", F.year("game_date").cast("int"))
+        games = null_safe_join(games, touched, ["player_id", "year"], "left_semi").drop("year")
+        totals = table.merge(player_season_totals(games), ["player_id", "year"], "year", _marker(reached))
+    return marts.season_fact(totals, staging.stg_players(raw.players), staging.stg_salaries(upto.salaries))
 
 
 def refresh_salary_fact(spark: SparkSession, raw: RawSources, state_dir: str,
                         watermark: dt.datetime) -> DataFrame:
-    """Bring the salary fact up to ``watermark`` and return the table.
+    """Bring the kept contract lines up to ``watermark`` and return the salary fact.
 
     Contract lines loaded since the last watermark become a new part; a
     second line for a player-year adds its own row and nothing is
@@ -103,11 +96,11 @@ def refresh_salary_fact(spark: SparkSession, raw: RawSources, state_dir: str,
     """
     table = VersionedTable(spark, state_dir)
     previous = table.latest()
-    low = None if previous is None else dt.datetime.fromisoformat(previous["marker"])
+    low = _last_watermark(table)
     if low is not None and _utc(watermark) <= low:
-        return table.read()
-    new_contracts = staging.stg_salaries(_loaded_between(raw.salaries, low, watermark))
-    fresh = marts.fct_player_salaries(new_contracts, staging.stg_players(raw.players),
-                                      staging.stg_teams(raw.teams))
-    folders = [] if previous is None else list(previous["folders"])
-    return table.commit(folders + [table.write_part(fresh)], _marker(watermark))
+        contracts = table.read()
+    else:
+        part = table.write_part(staging.stg_salaries(_loaded_between(raw.salaries, low, watermark)))
+        folders = [] if previous is None else list(previous["folders"])
+        contracts = table.commit([*folders, part], _marker(watermark))
+    return marts.fct_player_salaries(contracts, staging.stg_players(raw.players), staging.stg_teams(raw.teams))

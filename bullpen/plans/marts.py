@@ -69,7 +69,11 @@ def player_performance_analysis(games: DataFrame, players: DataFrame,
     totals are already partitioned by (player, year), so only the contracts
     are shuffled for it, and the season rows move once more, for the roster.
     """
-    seasons = A.player_season_totals(games)
+    return season_fact(A.player_season_totals(games), players, salaries)
+
+
+def season_fact(seasons: DataFrame, players: DataFrame, salaries: DataFrame) -> DataFrame:
+    """The season fact from season totals that are already there."""
     roster = players.select("player_id", "full_name", "position")
     contracts = salaries.select("player_id", "year", "salary", "salary_millions")
     df = joins.join_seasons_players(joins.join_seasons_salaries(seasons, contracts), roster)

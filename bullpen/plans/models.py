@@ -83,6 +83,13 @@ class Models:
                 return self._staged[label]
         return stage
 
+    def live(self, name: str) -> DataFrame:
+        """A model to publish as a view: it reads the feeds whenever it is queried, never staged rows."""
+        if name == "int_player_value_analysis":
+            return intermediate.int_player_value_analysis(
+                self.stg_game_stats, self.stg_players, self.stg_salaries, ordered=self.ordered)
+        return self.get(name)
+
     def unsorted(self, name: str) -> DataFrame:
         """A model without its final sort, for jobs whose result does not depend on row order."""
         if name == "int_pitcher_performance_trends":

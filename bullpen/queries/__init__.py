@@ -74,7 +74,7 @@ def int_pitcher_performance_trends(spark: SparkSession, data_dir: str) -> DataFr
 
 def int_player_value_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player-season value against salary and position averages, newest season first."""
-    return publish_view(models(spark, data_dir).int_player_value_analysis,
+    return publish_view(models(spark, data_dir).live("int_player_value_analysis"),
                         "int_player_value_analysis")
 
 
@@ -82,7 +82,7 @@ def int_player_value_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     m = models(spark, data_dir)
-    return warehouse(spark).publish_table(getattr(m, name), "mart", name)
+    return warehouse(spark).publish_table(m.unsorted(name), "mart", name)
 
 
 def dim_roster(spark: SparkSession, data_dir: str) -> DataFrame:

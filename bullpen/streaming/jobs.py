@@ -98,26 +98,28 @@ def pitcher_season_totals(stream: DataFrame, players: DataFrame, table_dir: str,
                           checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Running season totals per roster pitcher from the game-line stream.
 
-    Pitched lines (innings > 0) meet every roster row of a 'Pitcher' with
-    their id (a stream-static join; ``players`` is the staged roster), lines
-    without a date are left out, and the pairs are totalled per player and
-    year with the season ERA.
+    Pitched lines (innings > 0) with a date are totalled per player and year
+    first, so a pitcher with very many lines is one row per task when the data
+    is shuffled.  Each batch's totals then meet the roster (``players``, staged):
+    a season counts once per roster row of a 'Pitcher' with its id, as if each
+    line had been paired with each of these rows.
     """
-    pitchers = filters.filter_pitchers(players).select("player_id")
     lines = filters.filter_pitched_games(staging.stg_game_stats(stream)).where(
-        F.col("game_date").isNotNull())
-    pairs = lines.join(pitchers, "player_id", "inner")
+        F.col("game_date").isNotNull() & F.col("player_id").isNotNull())
     ip = F.col("innings_pitched")
-    totals = pairs.groupBy(F.col("player_id"), A.season_year()).agg(
-        F.sum(ip).alias("season_innings"),
-        F.sum("earned_runs").alias("season_earned_runs"),
-        F.sum("strikeouts_pitched").alias("season_strikeouts"),
-        F.sum(C.quality_start(ip, F.col("earned_runs"))).alias("season_quality_starts"),
-    )
+    sums = {
+        "season_innings": F.sum(ip), "season_earned_runs": F.sum("earned_runs"),
+        "season_strikeouts": F.sum("strikeouts_pitched"),
+        "season_quality_starts": F.sum(C.quality_start(ip, F.col("earned_runs"))),
+    }
+    totals = lines.groupBy(F.col("player_id"), A.season_year()).agg(*[s.alias(n) for n, s in sums.items()])
+    roster_rows = filters.filter_pitchers(players).groupBy("player_id").agg(F.count("*").alias("roster_rows"))
 
     def finish(batch: DataFrame) -> DataFrame:
+        paired = batch.join(roster_rows, "player_id").withColumns(
+            {name: F.col(name) * F.col("roster_rows") for name in sums})
         innings = F.col("season_innings").cast(A.SEASON_INNINGS)
-        return batch.select(
+        return paired.select(
             "player_id", "year", innings.alias("season_innings"), "season_earned_runs",
             "season_strikeouts", "season_quality_starts",
             C.era(F.col("season_earned_runs"), innings).alias("season_era"))

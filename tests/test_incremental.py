@@ -48,5 +48,9 @@ def test_interrupted_run_leaves_previous_version(spark, data_root, scratch):
     first = incremental.refresh_salary_fact(spark, raw, f"{scratch}/t",
                                             dt.datetime(2018, 1, 1, tzinfo=UTC))
     table = VersionedTable(spark, f"{scratch}/t")
-    table.write_part(first.limit(3))          # data written, never committed
-    assert table.read().count() == first.count()
+    kept, fact = _rows(table.read()), _rows(first)
+    table.write_part(table.read().limit(3))   # data written, never committed
+    assert compare(*_rows(table.read()), *kept) == []
+    again = incremental.refresh_salary_fact(spark, raw, f"{scratch}/t",
+                                            dt.datetime(2018, 1, 1, tzinfo=UTC))
+    assert compare(*_rows(again), *fact) == []
