@@ -198,6 +198,18 @@ def approx_players_with_games_by_season(spark: SparkSession, data_dir: str) -> D
         models(spark, data_dir, ordered=False).stg_game_stats)
 
 
+def running_totals_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payroll and home runs of each season beside their running totals, across both facts."""
+    return metric_query(facts(spark, data_dir), ["total_salary", "cumulative_salary", "total_home_runs",
+                                                 "cumulative_home_runs"], ["metric_time__year"])
+
+
+def all_time_totals_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each roster position has cost and produced over all seasons."""
+    return metric_query(facts(spark, data_dir), ["cumulative_salary", "contract_count", "cumulative_home_runs",
+                                                 "total_wins"], ["player__position"])
+
+
 def metric_query_example(spark: SparkSession, data_dir: str) -> DataFrame:
     """An ad hoc metric request across both facts: payroll, home runs, wins,
     win-loss ratio and mean ERA by roster position and season."""

@@ -82,3 +82,17 @@ def test_an_empty_feed_streams_no_rows(spark, scratch):
     spark.createDataFrame([], RAW_GAME_STATS).write.parquet(f"{scratch}/raw_game_stats.parquet")
     assert Q.streaming_game_staging(spark, scratch).count() == 0
     assert Q.streaming_player_season_totals(spark, scratch).count() == 0
+
+
+def test_running_totals_end_at_the_grand_totals(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    seasons = {r[0]: r for r in Q.running_totals_by_season(spark, data).collect()}
+    positions = Q.all_time_totals_by_position(spark, data).collect()
+    dated = sorted(day for day in seasons if day is not None)
+    sums = [0, 0]
+    for day in dated:
+        row = seasons[day]
+        sums = [sums[0] + row.total_salary, sums[1] + row.total_home_runs]
+        if row.cumulative_salary is not None and row.cumulative_home_runs is not None:
+            assert [row.cumulative_salary, row.cumulative_home_runs] == sums
+    assert len(positions) == len({r[0] for r in positions}) and all(r.contract_count >= 0 for r in positions)
