@@ -67,7 +67,7 @@ FACT_DIMENSIONS = {
 }
 # Dimensions of the player entity (the roster), reachable from both facts.
 PLAYER_DIMENSIONS = ["full_name", "position", "position_abbreviation", "team_name",
-                     "league", "division", "is_pitcher"]
+                     "league", "division", "is_pitcher", "age"]
 TIME_DIMENSION = "season_date"
 
 

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bullpen.plans import checks, reports
+from bullpen.plans import audits, checks, history, reports, seasons
 from bullpen.plans.models import build_models, Models
 from bullpen.plans.semantic import Facts, metric_query, single_metric_by_season
 from bullpen.session import fresh_subdir
@@ -210,6 +210,12 @@ def all_time_totals_by_position(spark: SparkSession, data_dir: str) -> DataFrame
                                                  "total_wins"], ["player__position"])
 
 
+def payroll_by_age_and_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payroll and contract count by roster age and season; ages are those on ``AS_OF``."""
+    return metric_query(facts(spark, data_dir), ["total_salary", "contract_count"],
+                        ["player__age", "metric_time__year"])
+
+
 def metric_query_example(spark: SparkSession, data_dir: str) -> DataFrame:
     """An ad hoc metric request across both facts: payroll, home runs, wins,
     win-loss ratio and mean ERA by roster position and season."""
@@ -254,6 +260,51 @@ metric_salary_per_win = _metric("salary_per_win")
 metric_salary_per_hit = _metric("salary_per_hit")
 
 
+# --- corrected seasons ------------------------------------------------------------------
+
+# When the restatement report's seasons were published, and until when later lines count.
+PUBLISHED_AT = dt.datetime(2023, 11, 1, tzinfo=dt.timezone.utc)
+CHECKED_AT = dt.datetime(2024, 11, 1, tzinfo=dt.timezone.utc)
+
+
+def corrected_game_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Game lines as last corrected, each once."""
+    return seasons.corrected_game_lines(load_sources(spark, data_dir).games)
+
+
+def player_seasons_at_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season fact with exactly one row per player and year, written as a mart table.
+
+    Keys that are missing or repeated, of which there should be none, are kept in
+    audit tables.
+    """
+    raw = load_sources(spark, data_dir)
+    wh = warehouse(spark)
+    table = wh.publish_table(seasons.player_seasons_at_grain(raw.games, raw.players, raw.salaries),
+                             "mart", "player_seasons_at_grain")
+    key_checks = [checks.Check("player_seasons_at_grain", "player_season_id", kind) for kind in ("unique", "not_null")]
+    checks.run_checks(key_checks, {"player_seasons_at_grain": table}, wh)
+    return table
+
+
+def team_spending_efficiency_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payroll, home runs and wins of the players each team pays, and payroll for each, by season."""
+    raw = load_sources(spark, data_dir)
+    player_seasons = seasons.player_seasons_at_grain(raw.games, raw.players, raw.salaries)
+    return seasons.team_spending_efficiency(player_seasons, raw.salaries, raw.teams)
+
+
+def restated_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published player-seasons that later game lines reopened, with the figures before and after."""
+    return seasons.restated_player_seasons(load_sources(spark, data_dir).games, PUBLISHED_AT, CHECKED_AT)
+
+
+def pitcher_season_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each roster pitcher's season so far after every day with a game."""
+    m = models(spark, data_dir, ordered=False)
+    return seasons.pitcher_season_to_date(m.stg_game_stats, m.stg_players)
+
+
 # --- checks -----------------------------------------------------------------------------
 
 def _check_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -290,6 +341,18 @@ def expression_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse(spark, "audit").store_failures(failing, "expression_fct_player_salaries")
 
 
+def impossible_game_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Game lines that break the rules of the game or of innings notation (kept per rule in audit tables)."""
+    return audits.impossible_game_lines(models(spark, data_dir).stg_game_stats, warehouse(spark, "audit"))
+
+
+def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed metrics of the built fact tables beside those of their raw sources, per year."""
+    raw = load_sources(spark, data_dir)
+    return audits.mart_reconciliation(raw.salaries, raw.games, fct_player_salaries(spark, data_dir),
+                                      player_performance_analysis(spark, data_dir))
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 51 declared column checks graded on the built models; failing rows kept in audit tables."""
     from bullpen.plans import build
@@ -363,6 +426,21 @@ def incremental_salary_fact_refresh(spark: SparkSession, data_dir: str) -> DataF
     return table
 
 
+def roster_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each player's roster record with the period in which it was in force.
+
+    The history is brought up to date over successive watermarks and then to the newest load.
+    """
+    players = load_sources(spark, data_dir).players
+    state = fresh_subdir(spark, "roster-history")
+    # As text, the newest load time reads the same whatever the time zone of the machine.
+    newest = players.agg(F.date_format(F.max("loaded_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")).first()[0]
+    last = [dt.datetime.fromisoformat(newest)] if newest else []
+    for mark in sorted({*REFRESH_WATERMARKS, *last}):
+        table = history.refresh_roster_history(spark, players, state, mark)
+    return table
+
+
 # --- streaming --------------------------------------------------------------------------
 
 def _game_stream(spark: SparkSession, data_dir: str) -> DataFrame:
