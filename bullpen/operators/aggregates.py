@@ -79,10 +79,32 @@ def line_totals(games: DataFrame, totals: dict[str, str]) -> DataFrame:
             .agg(*_sums(totals)))
 
 
-def pitcher_season_totals(pitched: DataFrame, pitchers: DataFrame) -> DataFrame:
+def _pitched_sums(pitched: Column) -> list[Column]:
+    """Season sums over the lines for which ``pitched`` holds."""
+    return [F.sum(F.when(pitched, column)).alias(name) for name, column in {
+        "_ip": F.col("innings_pitched"), "_er": F.col("earned_runs"), "_k": F.col("strikeouts_pitched"),
+        "_qs": C.quality_start(F.col("innings_pitched"), F.col("earned_runs"))}.items()]
+
+
+def all_season_totals(games: DataFrame) -> DataFrame:
+    """What the season fact, the value analysis and the pitching log total, in one pass over the lines.
+
+    One row per player and year: the columns of ``line_totals`` and of
+    ``pitched_totals``, the latter NULL for a season without pitched lines.
+    """
+    return games.groupBy(F.col("player_id"), season_year()).agg(
+        *_sums(SEASON_TOTALS), *_pitched_sums(F.col("innings_pitched") > 0))
+
+
+def pitched_totals(pitched: DataFrame) -> DataFrame:
+    """Sums per player and year over pitched lines (innings > 0) that have a ``year`` column."""
+    return pitched.groupBy("player_id", "year").agg(*_pitched_sums(F.lit(True)))
+
+
+def pitcher_season_totals(lines: DataFrame, pitchers: DataFrame) -> DataFrame:
     """Season totals of roster pitchers over their pitched lines.
 
-    ``pitched`` holds lines with innings > 0 and a ``year`` column;
+    ``lines`` holds the sums of ``pitched_totals``;
     ``pitchers`` holds the roster pitchers' rows (``player_id``, ...).
     Returns one row per pitcher roster row and season with
     ``season_innings``, ``season_earned_runs``, ``season_strikeouts``,
@@ -90,12 +112,6 @@ def pitcher_season_totals(pitched: DataFrame, pitchers: DataFrame) -> DataFrame:
     roster row of its player, so the season sums are multiplied by the
     number of those rows.  A NULL year keeps its row with NULL totals.
     """
-    lines = (pitched.groupBy("player_id", "year").agg(
-        F.sum("innings_pitched").alias("_ip"),
-        F.sum("earned_runs").alias("_er"),
-        F.sum("strikeouts_pitched").alias("_k"),
-        F.sum(C.quality_start(F.col("innings_pitched"), F.col("earned_runs"))).alias("_qs"),
-    ))
     seasons = pitchers.join(lines, "player_id", "inner")
     copies = F.count(F.lit(1)).over(Window.partitionBy("player_id", "year"))
     seasons = seasons.withColumn("_copies", copies)
@@ -113,13 +129,12 @@ def pitcher_season_totals(pitched: DataFrame, pitchers: DataFrame) -> DataFrame:
     )
 
 
-def player_value_totals(games: DataFrame, players: DataFrame) -> DataFrame:
+def player_value_totals(per_player: DataFrame, players: DataFrame) -> DataFrame:
     """Season totals per player_id, full_name, position and year, plus season rates.
 
-    Lines pair with every roster row of their player (unknown players drop
+    ``per_player`` has the ``VALUE_TOTALS`` of each player and year.  Lines pair with every roster row of their player (unknown players drop
     out), so each roster row's copy of a season counts once per matching row.
     """
-    per_player = line_totals(games, VALUE_TOTALS)
     roster = players.select("player_id", "full_name", "position")
     pairs = per_player.join(roster, "player_id", "inner")
     seasons = (pairs.groupBy("player_id", "full_name", "position", "year")
@@ -147,7 +162,12 @@ def league_averages(seasons: DataFrame) -> DataFrame:
 
 def player_season_totals(games: DataFrame) -> DataFrame:
     """Season fact totals per player_id and year with the season rates."""
-    return line_totals(games, SEASON_TOTALS).select(
+    return with_season_rates(line_totals(games, SEASON_TOTALS))
+
+
+def with_season_rates(totals: DataFrame) -> DataFrame:
+    """``SEASON_TOTALS`` per player and year with the season's batting average and ERA."""
+    return totals.select(
         "player_id", "year", *SEASON_TOTALS.keys(),
         C.batting_average(F.col("total_hits"), F.col("total_at_bats")).alias("season_batting_average"),
         C.era(F.col("total_earned_runs"), F.col("total_innings_pitched")).alias("season_era"),
@@ -169,6 +189,7 @@ def pitcher_payroll_totals(contracts: DataFrame) -> DataFrame:
 
 __all__ = [
     "VALUE_TOTALS", "SEASON_TOTALS", "season_year", "line_totals",
+    "all_season_totals", "pitched_totals", "with_season_rates",
     "pitcher_season_totals", "player_value_totals", "league_averages",
     "player_season_totals", "pitcher_payroll_totals",
 ]

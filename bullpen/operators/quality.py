@@ -52,10 +52,20 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame,
     broadcast after a size check so the lines are not shuffled for the
     check, with a shuffle anti-join beyond the limit.
     """
-    keys = parent.select(F.col(field).alias(column)).where(F.col(column).isNotNull()).distinct()
+    keys = _parent_keys(parent, field, column)
     return child.where(F.col(column).isNotNull()).join(bounded_broadcast(keys), column, "left_anti")
 
 
+def mark_known(child: DataFrame, column: str, parent: DataFrame, field: str, flag: str) -> DataFrame:
+    """All child rows with ``flag``: true where ``column`` matches a parent ``field``, else NULL."""
+    keys = _parent_keys(parent, field, column).withColumn(flag, F.lit(True))
+    return child.join(bounded_broadcast(keys), column, "left")
+
+
+def _parent_keys(parent: DataFrame, field: str, name: str) -> DataFrame:
+    return parent.select(F.col(field).alias(name)).where(F.col(name).isNotNull()).distinct()
+
+
 def check_expression(df: DataFrame, predicate: Column | str) -> DataFrame:
     """Rows for which ``predicate`` is false; a NULL outcome passes."""
     cond = F.expr(predicate) if isinstance(predicate, str) else predicate

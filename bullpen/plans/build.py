@@ -50,7 +50,7 @@ def build_all(spark: SparkSession, raw: RawSources, warehouse: Warehouse,
     can run them side by side.
     """
     if lazy is None:
-        lazy = build_models(spark, raw, as_of=as_of, ordered=True)
+        lazy = build_models(spark, raw, as_of=as_of, share_totals=True)
     built: dict[str, DataFrame] = {}
 
     def write_mart(name: str, salary_fact: Future | None = None) -> DataFrame:
@@ -91,8 +91,8 @@ def full_model_build(spark: SparkSession, raw: RawSources, warehouse: Warehouse,
     return _union([_count_row(n, MODEL_LAYERS[n], built[n]) for n in MODEL_LAYERS])
 
 
-# Views whose plans are costly enough to keep while several checks read them.
-COSTLY_VIEWS = ("int_pitcher_performance_trends", "int_player_value_analysis")
+# Views with a final sort.
+SORTED_VIEWS = ("int_pitcher_performance_trends", "int_player_value_analysis")
 
 
 def _check_inputs(built: dict[str, DataFrame], lazy: Models) -> dict[str, DataFrame]:
@@ -102,32 +102,14 @@ def _check_inputs(built: dict[str, DataFrame], lazy: Models) -> dict[str, DataFr
     are checked without their final sort (a full sort of every pitched
     line would otherwise run only to be counted).
     """
-    return {**built, **{n: lazy.unsorted(n) for n in COSTLY_VIEWS if n in built}}
+    return {**built, **{n: lazy.unsorted(n) for n in SORTED_VIEWS if n in built}}
 
 
 def _run_model_checks(names: list[str], built: dict[str, DataFrame],
                       audit: Warehouse) -> DataFrame | None:
-    """Run the checks of the models ``names``, storing failures; returns the graded rows.
-
-    A costly view read by more than one check is kept (memory, spilling to
-    disk) for the duration, so its plan runs once rather than once per check.
-    """
+    """Run the checks of the models ``names``, storing failures; returns the graded rows."""
     mine = [c for name in names for c in checks.checks_of(name)]
-    if not mine:
-        return None
-    readers: dict[str, int] = {}
-    for check in mine:
-        for model in (check.model, check.parent):
-            if model:
-                readers[model] = readers.get(model, 0) + 1
-    kept = {name: built[name].persist() for name in COSTLY_VIEWS
-            if name in built and readers.get(name, 0) > 1}
-    try:
-        graded = checks.run_checks(mine, {**built, **kept}, audit)
-    finally:
-        for df in kept.values():
-            df.unpersist()
-    return graded
+    return checks.run_checks(mine, built, audit) if mine else None
 
 
 def full_build_and_test(spark: SparkSession, raw: RawSources, warehouse: Warehouse,
@@ -138,7 +120,7 @@ def full_build_and_test(spark: SparkSession, raw: RawSources, warehouse: Warehou
     downstream waits for a check: a model's checks run while the next
     models build.  One row per check with its status, in build order.
     """
-    lazy = build_models(spark, raw, as_of=as_of, ordered=True)
+    lazy = build_models(spark, raw, as_of=as_of, share_totals=True)
     with ThreadPoolExecutor(max_workers=4) as pool:
         pending = []
 
@@ -154,7 +136,7 @@ def full_build_and_test(spark: SparkSession, raw: RawSources, warehouse: Warehou
 def quality_report(spark: SparkSession, raw: RawSources, warehouse: Warehouse,
                    audit: Warehouse, as_of: dt.date | None = None) -> DataFrame:
     """Build the models once, then grade all 51 checks, keeping failures in audit tables."""
-    lazy = build_models(spark, raw, as_of=as_of, ordered=True)
+    lazy = build_models(spark, raw, as_of=as_of, share_totals=True)
     built = build_all(spark, raw, warehouse, as_of, lazy=lazy)
     return _run_model_checks(list(MODEL_LAYERS), _check_inputs(built, lazy), audit)
 

@@ -122,22 +122,32 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def _not_null_candidates(checks: list[Check], models: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """For each model with several not-null checks, its rows with a NULL in any checked column.
+def _suspect_rows(checks: list[Check], models: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """For each model with several row-level checks, the rows that fail any of them.
 
-    Violations are rare, so this set is small: the model is read once for all
-    of its not-null checks and each check's rows are then split from the
-    kept set instead of each check scanning the whole model again.
+    Violations are rare, so this set is small: the model is computed and read
+    once for all these checks, and each check's failures are then found in the
+    kept set.  Only uniqueness needs all rows of a model.
     """
-    by_model: dict[str, list[str]] = {}
+    by_model: dict[str, list[Check]] = {}
     for check in checks:
-        if check.check_type == "not_null":
-            by_model.setdefault(check.model, []).append(check.column)
+        if check.check_type != "unique":
+            by_model.setdefault(check.model, []).append(check)
     kept = {}
-    for model, cols in by_model.items():
-        if len(cols) > 1:
-            any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-            kept[model] = models[model].where(any_null).persist()
+    for model, mine in by_model.items():
+        if len(mine) < 2:
+            continue
+        rows, failing = models[model], F.lit(False)
+        for check in mine:
+            value = F.col(check.column)
+            if check.check_type == "not_null":
+                failing = failing | value.isNull()
+            elif check.check_type == "accepted_values":
+                failing = failing | (value.isNotNull() & ~value.isin(list(check.values)))
+            else:
+                rows = D.mark_known(rows, check.column, models[check.parent], "player_id", "__known")
+                failing = failing | (value.isNotNull() & F.col("__known").isNull())
+        kept[model] = rows.where(F.coalesce(failing, F.lit(False))).select(*models[model].columns).persist()
     return kept
 
 
@@ -148,21 +158,21 @@ def store_checks(checks: list[Check], models: dict[str, DataFrame], warehouse: W
     Returns, per check, a DataFrame reading its audit table and its row
     count (observed during the write).  The writes are independent jobs,
     submitted ``parallelism`` at a time so the scheduler can run them side
-    by side; a model's not-null checks share one scan of the model.
+    by side; a model's row-level checks share one scan of the model.
     """
-    candidates = _not_null_candidates(checks, models)
+    suspects = _suspect_rows(checks, models)
 
     def store(check: Check) -> tuple[DataFrame, int]:
         source = models
-        if check.check_type == "not_null" and check.model in candidates:
-            source = {**models, check.model: candidates[check.model]}
+        if check.check_type != "unique" and check.model in suspects:
+            source = {**models, check.model: suspects[check.model]}
         return warehouse.store_failures_counted(failing_rows(check, source), check.name)
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             return list(pool.map(store, checks))
     finally:
-        for df in candidates.values():
+        for df in suspects.values():
             df.unpersist()
 
 

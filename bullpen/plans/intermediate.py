@@ -17,8 +17,8 @@ SEASON_COLUMNS = ["season_innings", "season_earned_runs", "season_strikeouts",
                   "season_quality_starts", "season_era"]
 
 
-def int_pitcher_performance_trends(games: DataFrame, players: DataFrame,
-                                   ordered: bool = True) -> DataFrame:
+def int_pitcher_performance_trends(games: DataFrame, players: DataFrame, ordered: bool = True,
+                                   totals: DataFrame | None = None) -> DataFrame:
     """Pitching game log of roster pitchers with rates and whole-season totals.
 
     ``games`` is stg_game_stats and ``players`` stg_players.  One row per
@@ -28,12 +28,15 @@ def int_pitcher_performance_trends(games: DataFrame, players: DataFrame,
 
     Plan: the season totals come from a partial aggregate of the lines, and
     each line meets its roster rows and season totals in a single join on
-    (player, year), so the lines are shuffled once.
+    (player, year), so the lines are shuffled once.  ``totals``, when given, are
+    season totals made before (``all_season_totals``).
     """
     pitchers = filters.filter_pitchers(players).select("player_id", "full_name")
     pitched = (filters.filter_pitched_games(games)
                .select("player_id", "game_date", *PITCHING_LINE, A.season_year()))
-    pitcher_seasons = A.pitcher_season_totals(pitched, pitchers)
+    sums = A.pitched_totals(pitched) if totals is None else totals.where("_ip > 0").select(
+        "player_id", "year", "_ip", "_er", "_k", "_qs")
+    pitcher_seasons = A.pitcher_season_totals(sums, pitchers)
     log = joins.join_game_season_totals(pitched, pitcher_seasons)
     ip = F.col("innings_pitched")
     out = log.select(
@@ -51,7 +54,8 @@ def int_pitcher_performance_trends(games: DataFrame, players: DataFrame,
 
 def int_player_value_analysis(games: DataFrame, players: DataFrame, salaries: DataFrame,
                               ordered: bool = True,
-                              stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                              stage: Callable[[DataFrame], DataFrame] | None = None,
+                              totals: DataFrame | None = None) -> DataFrame:
     """Player-season value against salary and against the season's position averages.
 
     ``games``, ``players`` and ``salaries`` are the staging models.  Season
@@ -63,9 +67,12 @@ def int_player_value_analysis(games: DataFrame, players: DataFrame, salaries: Da
     plan Spark cannot share them (each branch prunes different columns), so
     the game lines would be read and totalled twice.  ``stage``, when given,
     writes the season rows once (far fewer than the lines) and returns a
-    DataFrame reading them, and both branches read that.
+    DataFrame reading them, and both branches read that.  ``totals``, when given,
+    are season totals made before (``all_season_totals``).
     """
-    seasons = A.player_value_totals(games, players)
+    if totals is None:
+        totals = A.line_totals(games, A.VALUE_TOTALS)
+    seasons = A.player_value_totals(totals.select("player_id", "year", *A.VALUE_TOTALS), players)
     if stage is not None:
         seasons = stage(seasons)
     averages = A.league_averages(seasons)

@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bullpen.operators import aggregates as A
 from bullpen.plans import intermediate, marts, staging
 from bullpen.sources.raw import RawSources
 from bullpen.sources.sinks import stage_table
@@ -33,14 +34,19 @@ MODEL_LAYERS = {
 
 
 class Models:
-    """The models over one set of raw feeds; each later model reads the earlier ones."""
+    """The models over one set of raw feeds; each later model reads the earlier ones.
+
+    With ``share_totals``, for jobs that build several models, the game lines are
+    totalled per player and season once, and the models read these totals.
+    """
 
     def __init__(self, spark: SparkSession, raw: RawSources, as_of: dt.date | None = None,
-                 ordered: bool = True):
+                 ordered: bool = True, share_totals: bool = False):
         self.spark = spark
         self.raw = raw
         self.as_of = as_of
         self.ordered = ordered
+        self.share_totals = share_totals
         self._staged: dict[str, DataFrame] = {}
         self._stage_lock = threading.Lock()
 
@@ -62,8 +68,17 @@ class Models:
 
     @cached_property
     def int_pitcher_performance_trends(self) -> DataFrame:
+        return self._pitching_log(self.ordered)
+
+    def _pitching_log(self, ordered: bool) -> DataFrame:
         return intermediate.int_pitcher_performance_trends(
-            self.stg_game_stats, self.stg_players, ordered=self.ordered)
+            self.stg_game_stats, self.stg_players, ordered=ordered, totals=self._totals())
+
+    def _totals(self) -> DataFrame | None:
+        """Season totals for all models that need some, made once; None where each makes its own."""
+        if not self.share_totals:
+            return None
+        return self._stage_once("season-totals")(A.all_season_totals(self.stg_game_stats))
 
     @cached_property
     def int_player_value_analysis(self) -> DataFrame:
@@ -72,7 +87,7 @@ class Models:
     def _player_value(self, ordered: bool) -> DataFrame:
         return intermediate.int_player_value_analysis(
             self.stg_game_stats, self.stg_players, self.stg_salaries, ordered=ordered,
-            stage=self._stage_once("player-value-seasons"))
+            stage=self._stage_once("player-value-seasons"), totals=self._totals())
 
     def _stage_once(self, label: str):
         """A stage function that writes its input once per model set under ``label``."""
@@ -88,13 +103,15 @@ class Models:
         if name == "int_player_value_analysis":
             return intermediate.int_player_value_analysis(
                 self.stg_game_stats, self.stg_players, self.stg_salaries, ordered=self.ordered)
+        if name == "int_pitcher_performance_trends":
+            return intermediate.int_pitcher_performance_trends(
+                self.stg_game_stats, self.stg_players, ordered=self.ordered)
         return self.get(name)
 
     def unsorted(self, name: str) -> DataFrame:
         """A model without its final sort, for jobs whose result does not depend on row order."""
         if name == "int_pitcher_performance_trends":
-            return intermediate.int_pitcher_performance_trends(
-                self.stg_game_stats, self.stg_players, ordered=False)
+            return self._pitching_log(False)
         if name == "int_player_value_analysis":
             return self._player_value(False)
         if name == "pitcher_salary_analysis":
@@ -111,6 +128,9 @@ class Models:
 
     @cached_property
     def player_performance_analysis(self) -> DataFrame:
+        totals = self._totals()
+        if totals is not None:
+            return marts.season_fact(A.with_season_rates(totals), self.stg_players, self.stg_salaries)
         return marts.player_performance_analysis(
             self.stg_game_stats, self.stg_players, self.stg_salaries)
 
@@ -155,6 +175,6 @@ class LazyModels(dict):
 
 
 def build_models(spark: SparkSession, raw: RawSources, as_of: dt.date | None = None,
-                 ordered: bool = True) -> Models:
+                 ordered: bool = True, share_totals: bool = False) -> Models:
     """Define every model over ``raw`` lazily (nothing runs until an action)."""
-    return Models(spark, raw, as_of=as_of, ordered=ordered)
+    return Models(spark, raw, as_of=as_of, ordered=ordered, share_totals=share_totals)

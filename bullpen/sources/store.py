@@ -52,9 +52,15 @@ def bucket_of(folder: str) -> str | None:
 
 
 class VersionedTable:
+    """A handle on one table.  It reads the commit log once and then follows its own
+    commits, so a stream that keeps its handle never rereads the growing log.  Open a
+    new handle to see what another writer committed.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._record: Row | None = None
 
     def latest(self) -> Row | None:
         """The newest commit record, or None before the first commit.
@@ -62,6 +68,11 @@ class VersionedTable:
         Each record is a single Parquet file, put in place whole when its
         write job commits, so every record that can be read is complete.
         """
+        if self._record is None:
+            self._record = self._read_log()
+        return self._record
+
+    def _read_log(self) -> Row | None:
         try:
             records = self.spark.read.schema(COMMIT_SCHEMA).parquet(
                 f"{self.root}/commits/*/*.parquet")
@@ -112,10 +123,10 @@ class VersionedTable:
             schema_json = None
         else:
             schema_json = schema.json()
-        record = self.spark.createDataFrame([(version, marker, folders, schema_json)],
-                                            COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").parquet(
+        record = Row(version=version, marker=marker, folders=folders, table_schema=schema_json)
+        self.spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
             f"{self.root}/commits/{version}-{uuid.uuid4().hex[:8]}")
+        self._record = record
         return self.read()
 
     def merge(self, fresh: DataFrame, keys: list[str], bucket_column: str,

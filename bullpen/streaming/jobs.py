@@ -53,10 +53,15 @@ def _merge_into(table_dir: str, keys: list[str], bucket_column: str, finish=None
 
     Only the table's buckets (seasons) that the batch touches are rewritten.
     A batch already committed (same batch id, after a restart) is skipped,
-    so replays do not change the table.
+    so replays do not change the table.  All batches of a run share one handle,
+    which reads the table's commit log at the first.
     """
+    handles: list[VersionedTable] = []
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, table_dir)
+        if not handles:
+            handles.append(VersionedTable(batch.sparkSession, table_dir))
+        table = handles[0]
         last = table.latest()
         if last is not None and int(last["marker"]) >= batch_id:
             return

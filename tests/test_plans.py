@@ -93,3 +93,17 @@ def test_relationship_check_does_not_shuffle_game_lines(spark, data_root):
         assert "SortMergeJoin" not in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_build_totals_the_game_lines_once(spark, data_root):
+    from bullpen.plans.models import build_models
+    from bullpen.sources.raw import load_sources
+    data = f"{data_root}/odd"
+    shared = build_models(spark, load_sources(spark, data), ordered=False, share_totals=True)
+    alone = build_models(spark, load_sources(spark, data), ordered=False)
+    for name in ["int_pitcher_performance_trends", "int_player_value_analysis", "player_performance_analysis"]:
+        a, b = shared.get(name), alone.get(name)
+        # The pitching log still reads its lines, but totals none.
+        assert _plan(a).count("raw_game_stats") <= (name == "int_pitcher_performance_trends")
+        assert compare(a.columns, [tuple(r) for r in a.collect()], b.columns, [tuple(r) for r in b.collect()]) == []
+        assert "season-totals" not in _plan(shared.live(name)) or name == "player_performance_analysis"

@@ -67,3 +67,16 @@ def test_republishing_a_table_swaps_its_version(spark, scratch):
     wh.publish_table(spark.range(2).selectExpr("id", "id * 2 AS twice"), None, "t")
     assert spark.table("swap_case.t").columns == ["id", "twice"]
     assert spark.table("swap_case.t").count() == 2
+
+
+def test_a_handle_reads_the_commit_log_once(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([("p1", 2020, 1)], SCHEMA)
+    VersionedTable(spark, f"{scratch}/t").merge(rows, ["player_id", "year"], "year", "0")
+    reads = []
+    read_log = VersionedTable._read_log
+    monkeypatch.setattr(VersionedTable, "_read_log", lambda table: reads.append(1) or read_log(table))
+    table = VersionedTable(spark, f"{scratch}/t")
+    for n in (1, 2, 3):
+        table.merge(rows, ["player_id", "year"], "year", str(n))
+    assert len(reads) == 1
+    assert VersionedTable(spark, f"{scratch}/t").latest()["version"] == 3
