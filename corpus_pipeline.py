@@ -28,10 +28,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id; of rows with one id, one."""
-    groups = similar_documents(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = groups.select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    """Of each group of near copies, the document with the smallest id; all documents without near copies.
+
+    Ids may be missing or repeated, so rows are told apart by a number that is written with them.
+    """
+    folder = fresh_subdir(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    groups = similar_documents(numbered, id_column="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    smallest = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row")
+    kept = groups.join(numbered.select("_row", "doc_id"), "_row").groupBy("component_id").agg(smallest)
+    return numbered.join(kept, "_row", "left_semi").drop("_row")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,7 +50,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, laid down in the order that mixes their sources to the target weights."""
     place = ["mix_slot", "mix_row"]
-    return mix_sources(docs, ["doc_id"]).repartitionByRange(*place).sortWithinPartitions(*place).drop(*place)
+    # The texts part documents without an id, or with the same one.
+    return mix_sources(docs, ["doc_id", "text"]).repartitionByRange(*place).sortWithinPartitions(*place).drop(*place)
 
 
 def _as_laid_down(docs: DataFrame) -> list[Column]:
