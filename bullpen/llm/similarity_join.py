@@ -143,18 +143,17 @@ def similar_documents(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("size"))
     groups = stored(_candidate_groups(sketches).withColumnRenamed("node", "set").join(sets, "set"), "groups")
     blocks = groups.groupBy("root").agg(F.ceil(F.sum(F.col("size") + 100) / BLOCK_WEIGHT).cast("int").alias("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    members = (
-        groups.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
-        .select("root", "set", "first_id", "copies", "block", other)
-        .select("root", "set", "first_id", "copies", "block",
-                F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    members = groups.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
     if groups.count() <= BROADCAST_SETS:
         members = F.broadcast(members)
     keys = ["root", "low", "high"]
+    # A set meets every block of its group.  Only the joined texts are repeated for that, in the tasks:
+    # the members stay one row per set, so the count above bounds what is broadcast.
     compared = (
         texts.join(members, texts["doc_id"].eqNullSafe(members["first_id"]))
-        .select(*keys, "set", "block", "copies", "text").repartition(*keys).sortWithinPartitions(*keys))
+        .select("root", "set", "block", "copies", "text", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                "set", "block", "copies", "text").repartition(*keys).sortWithinPartitions(*keys))
     links = stored(compared.mapInArrow(lambda b: _compare(b, length, percent), "a long, b long, links long"), "links")
     roots = connected_components(links.select("a", "b")).withColumnRenamed("node", "set")
     first = roots.join(sets, "set").groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -3,6 +3,7 @@
 import random
 import re
 
+from bullpen.llm import similarity_join
 from bullpen.llm.similarity_join import similar_documents
 
 SCHEMA = "doc_id long, text string, component_id string, band int"
@@ -47,6 +48,16 @@ def test_equals_brute_force(spark):
     assert max(links for *_, links in found.values()) >= 3
 
 
+def test_a_group_of_many_blocks_broadcasts_each_set_once(spark, monkeypatch):
+    texts, sizes = made_up_texts(), []
+    monkeypatch.setattr(similarity_join, "BLOCK_WEIGHT", 150)
+    monkeypatch.setattr(similarity_join.F, "broadcast", lambda rows: sizes.append(rows.count()) or rows)
+    docs = spark.createDataFrame([(i, t, "x", None) for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in similar_documents(docs).collect()}
+    assert found == brute_force(texts)
+    assert len(sizes) == 1 and 0 < sizes[0] <= len(texts)
+
+
 def test_empty_table_and_rows_without_id(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
     docs = spark.createDataFrame([(None, "a b c d e f", "", 1), (4, "a b c d e f", "", 1)], SCHEMA)
