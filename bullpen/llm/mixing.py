@@ -3,79 +3,74 @@
 Rows of a source form blocks.  By Pfair scheduling, the n-th block of a source with
 weight w is released at slot (n-1)/w and due at slot n/w; taking the released block
 that is due first keeps every source within one block of its exact share at any
-time.  The schedule repeats after a fixed number of slots, so the driver works it
-out once per period; Spark derives the place of every row from it.  When a source
-has no blocks left, the others go on in proportion to their weights.
+time.  The driver works the schedule out period by period, each going on from the
+blocks that the earlier ones placed, so no rounding adds up.  When a source has no
+blocks left, the others go on in proportion to their weights.
 """
 
 from __future__ import annotations
 
 import heapq
-from math import floor
+from collections.abc import Iterator
+from itertools import chain, islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bullpen.llm.numbering import number_rows
+from bullpen.session import fresh_subdir
 
+WEIGHT_UNITS = 1 << 50  # weights are whole numbers of this sum: their rounding moves no block in any real corpus
+PLAN_ROWS = 1000  # runs of blocks that the driver holds at once
+BROADCAST_BLOCKS = 1_000_000
 
-def shares(weights: dict[int, float], period: int) -> dict[int, int]:
-    """Slots of each source in a period: whole numbers, one at least, as near the weights as they can be."""
-    total = sum(weights.values())
-    exact = {source: weight * period / total for source, weight in weights.items()}
-    found = {source: max(1, floor(x)) for source, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (exact[s] - found[s], s), reverse=True)
-    spare = period - sum(found.values())
-    for source in by_rest[:max(0, spare)]:
-        found[source] += 1
-    while spare < 0:  # many tiny sources were raised to one slot: the largest give way
-        largest = max(found, key=lambda s: (found[s], s))
-        found[largest] -= 1
-        spare += 1
-    return found
 
+def pfair_period(
+    weights: dict[int, int], done: dict[int, int] | None = None, period: int | None = None,
+) -> dict[int, list[int]]:
+    """Slots of each source's blocks in one period, earliest deadline first among those released.
 
-def pfair_period(slots: dict[int, int]) -> dict[int, list[int]]:
-    """Places of each source's blocks in one period, earliest deadline first among those released."""
-    period = sum(slots.values())
-    places: dict[int, list[int]] = {source: [] for source in slots}
-    waiting = [(0, source) for source in sorted(slots)]  # by release
+    The period follows the ``done`` blocks of each source; it has as many slots as the
+    weights' sum if ``period`` does not say otherwise.
+    """
+    total = sum(weights.values())
+    placed = dict(done or dict.fromkeys(weights, 0))
+    start = sum(placed.values())
+    places: dict[int, list[int]] = {source: [] for source in weights}
+    waiting = [(placed[source] * total // weights[source], source) for source in weights]  # by release
+    heapq.heapify(waiting)
     ready: list[tuple[int, int, int]] = []  # by deadline; the larger share wins a tie
-    for slot in range(period):
+    for slot in range(start, start + (period or total)):
         while waiting and waiting[0][0] <= slot:
             _, source = heapq.heappop(waiting)
-            due = -(-(len(places[source]) + 1) * period // slots[source])
-            heapq.heappush(ready, (due, -slots[source], source))
+            due = -(-(placed[source] + 1) * total // weights[source])
+            heapq.heappush(ready, (due, -weights[source], source))
         _, _, source = heapq.heappop(ready)
         places[source].append(slot)
-        if len(places[source]) < slots[source]:
-            heapq.heappush(waiting, (len(places[source]) * period // slots[source], source))
+        placed[source] += 1
+        heapq.heappush(waiting, (placed[source] * total // weights[source], source))
     return places
 
 
 def schedule(
-    blocks: dict[int, int], weights: dict[int, float], period: int,
-) -> list[tuple[int, int, int, int, int, list[int]]]:
-    """Phases, each until a source runs out.
-
-    Each is ``(source, its first block, its end block, first slot, slots in a period, places)``.
-    """
-    left, done, start, phases = {s: n for s, n in blocks.items() if n}, dict.fromkeys(blocks, 0), 0, []
-    while left:
-        # More sources than the period has slots need a longer one.
-        places = pfair_period(shares({s: weights[s] for s in left}, max(period, len(left))))
-        length = sum(map(len, places.values()))
-        end = min((n - 1) // len(places[s]) * length + places[s][(n - 1) % len(places[s])] for s, n in left.items()) + 1
-        for source in list(left):
-            own = places[source]
-            ran = end // length * len(own) + sum(place < end % length for place in own)
-            phases.append((source, done[source], done[source] + ran, start, length, own))
-            done[source] += ran
-            left[source] -= ran
-            if not left[source]:
-                del left[source]
-        start += end
-    return phases
+    blocks: dict[int, int], weights: dict[int, float], period: int, start: int = 0,
+) -> Iterator[tuple[int, int, list[int]]]:
+    """Runs of blocks as ``(source, its first block, slots)``, the first slot of all being ``start``."""
+    left = {source: n for source, n in blocks.items() if n}
+    while left:  # a phase, until a source runs out
+        total = sum(weights[source] for source in left)
+        units = {source: max(1, round(weights[source] / total * WEIGHT_UNITS)) for source in left}
+        done = dict.fromkeys(left, 0)
+        while all(done[source] < n for source, n in left.items()):
+            places = pfair_period(units, done, period)
+            ends = [own[left[s] - done[s] - 1] for s, own in places.items() if len(own) >= left[s] - done[s]]
+            for source, own in places.items():
+                slots = [start + place for place in own if not ends or place <= min(ends)]
+                if slots:
+                    yield source, blocks[source] - left[source] + done[source], slots
+                done[source] += len(slots)
+        start += sum(done.values())
+        left = {source: n - done[source] for source, n in left.items() if n > done[source]}
 
 
 def mix_sources(
@@ -88,7 +83,8 @@ def mix_sources(
     rows to the power ``exponent``, which raises small sources.  A source that ``weights``
     leaves out comes last, after all others.  No row is dropped or repeated; a source's own
     rows come in an order fixed by hashes of ``order_by``.  NULL is a source of its own.
-    The driver holds a few numbers per source and period.
+    The driver schedules ``period`` blocks at a time and writes them down, so its memory
+    does not grow with the rows.
     """
     spark, key = rows.sparkSession, F.col(source_column)
     counts = rows.groupBy(key.cast("string").alias("source")).count().collect()
@@ -97,27 +93,25 @@ def mix_sources(
     blocks = {i: -(-sizes[name] // block_rows) for i, name in enumerate(names)}
     targets = weights if weights is not None else {name: sizes[name] ** exponent for name in names}
     listed = {i: n for i, n in blocks.items() if targets.get(names[i], 0) > 0}
-    phases = schedule(listed, {i: targets[names[i]] for i in listed}, period)
-    last = sum(listed.values())
     rest = {i: n for i, n in blocks.items() if i not in listed}
-    by_size = {i: sizes[names[i]] for i in rest}
-    phases += [(i, a, b, last + start, *more) for i, a, b, start, *more in schedule(rest, by_size, period)]
-    plan = spark.createDataFrame(
-        [(names[i], *more) for i, *more in phases],
-        "_source string, _from long, _to long, _start long, _length long, _places array<int>")
-
-    def slot(block: Column) -> Column:
-        own = F.size("_places")
-        turn = block - F.col("_from")
-        return F.col("_start") + F.floor(turn / own) * F.col("_length") + F.get("_places", (turn % own).cast("int"))
-
+    runs = chain(
+        schedule(listed, {i: targets[names[i]] for i in listed}, period),
+        schedule(rest, {i: sizes[names[i]] for i in rest}, period, sum(listed.values())))
+    folder, columns = fresh_subdir(spark, "mix-plan"), "_source string, _from long, _slots array<long>"
+    while True:
+        some = [(names[i], first, slots) for i, first, slots in islice(runs, PLAN_ROWS)]
+        spark.createDataFrame(some, columns).coalesce(1).write.mode("append").parquet(folder)
+        if len(some) < PLAN_ROWS:
+            break
+    plan = (
+        spark.read.schema(columns).parquet(folder).select("_source", "_from", F.posexplode("_slots").alias("_turn", "mix_slot"))
+        .select("_source", (F.col("_from") + F.col("_turn")).alias("_place"), "mix_slot"))
+    if sum(blocks.values()) <= BROADCAST_BLOCKS:
+        plan = F.broadcast(plan)
     numbered = number_rows(rows, source_column, order_by, buckets, "_number").withColumn(
         "_block", F.floor(F.col("_number") / block_rows))
-    # The plan has one row per source and phase, and does not grow with the rows.
     return (
-        numbered.join(F.broadcast(plan), key.cast("string").eqNullSafe(F.col("_source"))
-                      & (F.col("_block") >= F.col("_from")) & (F.col("_block") < F.col("_to")))
-        .withColumns({"mix_slot": slot(F.col("_block")).cast("long"),
-                      "mix_row": (F.col("_number") % block_rows).cast("int")})
-        .drop("_number", "_block", "_source", "_from", "_to", "_start", "_length", "_places")
+        numbered.join(plan, key.cast("string").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_place")))
+        .withColumn("mix_row", (F.col("_number") % block_rows).cast("int"))
+        .drop("_number", "_block", "_source", "_place")
     )

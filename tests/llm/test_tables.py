@@ -54,6 +54,17 @@ def test_mixing_keeps_every_row(spark):
     assert mix_sources(spark.createDataFrame([], "id long, source string"), ["id"]).count() == 0
 
 
+def test_mixing_keeps_exact_weights_over_many_periods(spark):
+    weights = {"a": 1.0, "b": 1.0, "c": 1.0, "rare": 0.03}
+    rows = [(i, source) for source in weights for i in range(200)]
+    found = mix_sources(spark.createDataFrame(rows, "id long, source string"), ["id"], weights=weights, block_rows=1, period=16)
+    seen = Counter()
+    for n, row in enumerate(found.orderBy("mix_slot").collect()[:600], 1):
+        seen[row.source] += 1
+        assert row.mix_slot == n - 1
+        assert all(abs(seen[s] - n * w / 3.03) < 1 for s, w in weights.items())
+
+
 def test_nearest_equal_brute_force(spark):
     vectors = np.random.default_rng(2).normal(size=(300, 16)).astype(np.float32)
     vectors[7] = vectors[3]
