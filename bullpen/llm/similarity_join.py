@@ -14,6 +14,7 @@ together, never all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from bullpen.llm.storage import utf8
 from bullpen.llm.words import NOT_SPACE, mix, shingle_hashes, word_hashes
 from bullpen.session import fresh_subdir
 
-BANDS, BAND_ROWS = 80, 5  # a pair with similarity 0.75 misses all bands at (1 - 0.75**5) ** 80 = 4e-10
-_FACTORS = np.random.default_rng(20240501).integers(0, 1 << 31, BANDS * BAND_ROWS, dtype=np.uint32) * 2 + 1
+MISSED = 4e-10  # probability that a pair at the threshold agrees in no band
+BAND_VALUES = 500  # min-hash values of a text at most; only very low thresholds take more
 BLOCK_WEIGHT = 500_000  # n-grams that a task compares at once, each set counting 100 more
 BROADCAST_SETS = 1_000_000
 
@@ -42,26 +43,39 @@ def set_hash(elements: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0])
 
 
-def band_keys(elements: np.ndarray) -> np.ndarray:
-    """A key per band of min-hash values; sets with similarity s share each with probability ``s**BAND_ROWS``."""
+def band_factors(percent: int) -> np.ndarray:
+    """Factors of the min-hash values, a row per band: 80 bands of 5 values at 75 percent and above.
+
+    Lower thresholds need shorter bands or more of them to bring all similar pairs together.
+    """
+    share = min(percent, 75) / 100
+    shapes = [(ceil(log(MISSED) / log1p(-share**values)), values) for values in (5, 4, 3, 2, 1)]
+    shape = next((s for s in shapes if s[0] * s[1] <= BAND_VALUES), shapes[-1])
+    return np.random.default_rng(20240501).integers(0, 1 << 31, shape, dtype=np.uint32) * 2 + 1
+
+
+def band_keys(elements: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """A key per band of min-hash values; sets with similarity s share one of n values with probability ``s**n``."""
     short = (elements >> np.uint64(32)).astype(np.uint32)
-    least = np.full(len(_FACTORS), 0xFFFFFFFF, np.uint32)
+    least = np.full(factors.size, 0xFFFFFFFF, np.uint32)
     for start in range(0, len(short), 1024):
-        np.minimum(least, np.multiply.outer(_FACTORS, short[start:start + 1024]).min(axis=1), out=least)
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for column in least.reshape(BANDS, BAND_ROWS).T:
+        np.minimum(least, np.multiply.outer(factors.ravel(), short[start:start + 1024]).min(axis=1), out=least)
+    keys = np.arange(len(factors), dtype=np.uint64)
+    for column in least.reshape(factors.shape).T:
         keys = mix(keys + column)
     return keys.view(np.int64)
 
 
-def _sketches(docs: DataFrame, length: int) -> DataFrame:
+def _sketches(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    factors = band_factors(percent)
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(text, length) for text in utf8(batch["text"])]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([set_hash(s) if len(s) else None for s in sets], pa.int64()),
-                pa.array([band_keys(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                pa.array([band_keys(s, factors) if len(s) else None for s in sets], pa.list_(pa.int64())),
             ], names=["doc_id", "n_shingles", "set", "bands"])
 
     return docs.mapInArrow(sketch, "doc_id long, n_shingles long, set long, bands array<long>")
@@ -130,6 +144,8 @@ def similar_documents(
     documents linked directly.  One row per input row; repeated rows link with each other,
     and rows without an id take part like others.
     """
+    if not 1 <= percent <= 100:
+        raise ValueError(f"percent must be from 1 to 100, not {percent}")
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
 
@@ -138,7 +154,7 @@ def similar_documents(
         rows.write.parquet(folder)
         return spark.read.parquet(folder)
 
-    sketches = stored(_sketches(texts, length), "sketches")
+    sketches = stored(_sketches(texts, length, percent), "sketches")
     sets = sketches.where("n_shingles > 0").groupBy("set").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("size"))
     groups = stored(_candidate_groups(sketches).withColumnRenamed("node", "set").join(sets, "set"), "groups")

@@ -58,6 +58,17 @@ def test_a_group_of_many_blocks_broadcasts_each_set_once(spark, monkeypatch):
     assert len(sizes) == 1 and 0 < sizes[0] <= len(texts)
 
 
+def test_finds_all_pairs_at_a_low_threshold(spark):
+    texts = []
+    for pair in range(100):  # 20 of 40 runs of five words are shared
+        shared = [f"p{pair}s{i}" for i in range(24)]
+        texts += [" ".join(shared + [f"p{pair}{side}{i}" for i in range(10)]) for side in "ab"]
+    docs = spark.createDataFrame([(i, t, "x", None) for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in similar_documents(docs, percent=50).collect()}
+    assert found == brute_force(texts, percent=50)
+    assert all(links == 1 for *_, links in found.values())
+
+
 def test_empty_table_and_rows_without_id(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
     docs = spark.createDataFrame([(None, "a b c d e f", "", 1), (4, "a b c d e f", "", 1)], SCHEMA)
