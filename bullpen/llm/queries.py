@@ -8,11 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bullpen.llm.centroids import cluster_vectors
 from bullpen.llm.chat import canonical_turns, format_chats, parse_chats
 from bullpen.llm.decontamination import find_benchmark
 from bullpen.llm.mixing import mix_sources
 from bullpen.llm.nearest import nearest_neighbours
+from bullpen.llm.personal_data import find_personal_data, train_span_model
 from bullpen.llm.quality import is_held_out, score_quality, train_quality_model
+from bullpen.llm.ranked_search import search_ranked
 from bullpen.llm.resharding import reshard
 from bullpen.llm.similarity_join import similar_documents
 from bullpen.llm.token_counts import count_tokens
@@ -107,6 +110,46 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, 10)
 
 
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every vector around sixteen centroids, and how tight the groups are."""
+    folder = fresh_subdir(spark, "clusters")
+    found, centroids = cluster_vectors(
+        spark.read.parquet(f"{data_dir}/embeddings.parquet"), folder,
+        lambda vec_id: F.sha2(F.concat(F.lit("1:"), vec_id.cast("string")), 256))
+    found.write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
+    rows = [(i, ",".join(map(str, centroid))) for i, centroid in enumerate(centroids.tolist())]
+    named = spark.createDataFrame(rows, "cluster int, components string")
+    # One row per centroid.
+    groups = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(named, "cluster")
+    everything = found.agg(F.sum("distance").alias("inertia"))
+    return found.join(F.broadcast(groups), "cluster").crossJoin(F.broadcast(everything)).select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2("components", 256).alias("centroid_sha256"))
+
+
+def span_text(spans: str) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: what patterns find, in number, and all spans with the model's."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    found = find_personal_data(docs, train_span_model(docs))
+    kinds = F.col("pattern_spans.kind")
+    counts = [(F.size("pattern_spans") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in ("email", "ip", "card", "phone")]
+    return found.select(
+        "doc_id", *counts, F.sha2(span_text("pattern_spans"), 256).alias("base_sha256"), span_text("spans").alias("spans"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that fit each benchmark item best."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return search_ranked(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), fresh_subdir(spark, "search"))
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document in a corpus that interleaves its sources to their target weights."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source")
