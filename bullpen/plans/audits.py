@@ -1,4 +1,4 @@
-"""Audits of the figures themselves: impossible game lines, and facts against their sources.
+"""Audits of the figures themselves: impossible game lines, facts against their sources, and mistyped player ids.
 
 Like the column checks, they only report and never stop a run.
 """
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bullpen.operators.aggregates import SEASON_TOTALS, season_year
+from bullpen.operators.edits import one_edit_apart
 from bullpen.sources.sinks import Warehouse, stage_table
 
 # What must hold in every game line; the digit after the point of innings counts outs.
@@ -65,3 +66,19 @@ def mart_reconciliation(raw_salaries: DataFrame, raw_games: DataFrame, salary_fa
     return aligned.select(
         "metric", "year", "source_total", "mart_total", difference.alias("difference"),
         F.when(difference == 0, "pass").otherwise("warn").alias("status"))
+
+
+def probable_player_ids(players: DataFrame, salaries: DataFrame, games: DataFrame) -> DataFrame:
+    """For each player id that the roster lacks, the roster ids one typing error away, with its number of lines.
+
+    Takes the staging models.  Lines are counted per id before anything else, so ids with
+    very many lines are one row each.
+    """
+    def lines(df: DataFrame, count: str) -> DataFrame:
+        return df.where(F.col("player_id").isNotNull()).groupBy("player_id").agg(F.count("*").alias(count))
+
+    named = lines(salaries, "contract_lines").join(lines(games, "game_lines"), "player_id", "full").na.fill(0)
+    missing = named.join(players, "player_id", "left_anti")
+    roster = players.select(F.col("player_id").alias("probable_player_id"))
+    return one_edit_apart(missing, roster, "player_id", "probable_player_id").join(missing, "player_id").select(
+        "player_id", "probable_player_id", "contract_lines", "game_lines")

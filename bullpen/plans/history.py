@@ -1,4 +1,4 @@
-"""Snapshot history of the roster, kept as a stored table.
+"""Snapshot history of the roster, kept as a stored table, and game lines beside the roster of their day.
 
 A player's load times are the times at which the feed brought any record of
 the player.  A version is one record over an unbroken run of these times: it is
@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bullpen.functions import columns as C
+from bullpen.operators.in_force import join_in_force
 from bullpen.operators.joins import null_safe_join
 from bullpen.sources.raw import trim_text
 from bullpen.sources.sinks import stage_table
@@ -62,3 +64,16 @@ def refresh_roster_history(spark: SparkSession, raw_players: DataFrame, state_di
     parts = [table.write_part(found.where(F.col("valid_to").isNotNull())),
              table.write_part(found.where(F.col("valid_to").isNull()))]
     return table.commit([*ended, *parts], watermark.isoformat(), schema=found.schema)
+
+
+def game_lines_with_roster_in_force(raw_games: DataFrame, raw_players: DataFrame) -> DataFrame:
+    """Game lines with the name and position that the roster gave each player on the day of the game.
+
+    ``roster_loaded_at`` tells which record that was.  A line's own load time does not
+    matter: a late or corrected line gets the roster of its game day.
+    """
+    records = trim_text(raw_players).select(
+        "player_id", C.full_name(F.col("first_name"), F.col("last_name")).alias("full_name"), "position",
+        F.col("loaded_at").alias("roster_loaded_at"))
+    return join_in_force(trim_text(raw_games.drop("loaded_at")), records, "player_id", "game_date", "roster_loaded_at",
+                         ["full_name", "position", "roster_loaded_at"])

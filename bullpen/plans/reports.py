@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bullpen.functions.numeric import safe_div
 from bullpen.plans.semantic import (METRICS, SALARY_FACT, SEASON_FACT, Facts, fact_metrics,
                                     metric_query)
 
@@ -101,3 +102,27 @@ def approx_players_with_games_by_season(games: DataFrame, rsd: float = 0.01) ->
 __all__ = ["SAVED_QUERIES", "SEASON_REPORTS", "REPORTS", "report", "cumulative_salary_by_league",
            "cumulative_home_runs_by_position",
            "approx_distinct_pitchers_by_season", "approx_players_with_games_by_season"]
+
+
+CUBE_DIMENSIONS = {"league": "all_leagues", "division": "all_divisions", "team_name": "all_teams", "season_date": "all_seasons"}
+
+
+def payroll_cube(salary_fact: DataFrame) -> DataFrame:
+    """Payroll in millions, mean contract and contract count for all sixteen selections of the dimensions.
+
+    A dimension that is not selected is NULL and has true in its ``all_`` column, which tells a
+    subtotal from the group of contracts without a value.  The contracts are totalled once by
+    all four dimensions; every subtotal comes from these few rows, and means from sums and
+    counts, so they are means over contracts.
+    """
+    millions = F.col("salary_millions")
+    groups = salary_fact.groupBy(*CUBE_DIMENSIONS).agg(
+        F.sum(millions).alias("_total"), F.count(millions).alias("_paid"), F.count("player_salary_id").alias("_contracts"))
+    names = {d: f"player_salary__{d}" + ("__year" if d == "season_date" else "") for d in CUBE_DIMENSIONS}
+    total, paid = F.sum("_total"), F.sum("_paid")
+    return groups.cube(*CUBE_DIMENSIONS).agg(
+        *[(F.grouping(d) == 1).alias(flag) for d, flag in CUBE_DIMENSIONS.items()],
+        F.coalesce(total, F.lit(0)).cast("decimal(38,6)").alias("total_salary_millions"),
+        safe_div(total, paid).alias("average_salary_millions"), F.sum("_contracts").alias("contract_count"),
+    ).select(*[F.col(d).alias(name) for d, name in names.items()], *CUBE_DIMENSIONS.values(),
+             "total_salary_millions", "average_salary_millions", "contract_count")

@@ -55,6 +55,37 @@ def latest_record(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
             .select(key, *[F.col(f"record.{c}").alias(c) for c in columns]))
 
 
+def corrected_season_totals(raw_games: DataFrame) -> DataFrame:
+    """Season totals and rates per player and year from the corrected lines that have both."""
+    return A.player_season_totals(corrected_game_lines(raw_games).where(
+        F.col("player_id").isNotNull() & F.col("game_date").isNotNull()))
+
+
+def current_names(raw_players: DataFrame) -> DataFrame:
+    """Name and position of each player's latest roster record."""
+    return latest_record(
+        trim_text(raw_players).withColumn("full_name", C.full_name(F.col("first_name"), F.col("last_name"))),
+        "player_id", ["full_name", "position"])
+
+
+# Season totals in which players are ranked.
+LEADER_CATEGORIES = ["total_home_runs", "total_hits", "total_runs", "total_rbi", "total_stolen_bases", "total_wins",
+                     "total_saves", "total_strikeouts_pitched"]
+
+
+def season_leaders(raw_games: DataFrame, raw_players: DataFrame, places: int = 10) -> DataFrame:
+    """The best players of each year and category; tied players share a place and all stay.
+
+    Each task keeps only its own leaders before rows are shuffled by year and category, and
+    only the leaders' names are looked up.
+    """
+    best_first = Window.partitionBy("year", "category").orderBy(F.col("value").desc())
+    leaders = (corrected_season_totals(raw_games).unpivot(["year", "player_id"], LEADER_CATEGORIES, "category", "value")
+               .where("value > 0").withColumn("place", F.rank().over(best_first)).where(F.col("place") <= places))
+    return leaders.join(current_names(raw_players), "player_id", "left").select(
+        "year", "category", F.col("place").cast("long").alias("place"), "player_id", "full_name", "value")
+
+
 def player_seasons_at_grain(raw_games: DataFrame, raw_players: DataFrame, raw_salaries: DataFrame) -> DataFrame:
     """The season fact with exactly one row per player and year.
 
@@ -63,13 +94,10 @@ def player_seasons_at_grain(raw_games: DataFrame, raw_players: DataFrame, raw_sa
     of the year (a traded player's add up).  Lines without player or date are
     in no season.
     """
-    lines = corrected_game_lines(raw_games).where(F.col("player_id").isNotNull() & F.col("game_date").isNotNull())
-    roster = latest_record(
-        trim_text(raw_players).withColumn("full_name", C.full_name(F.col("first_name"), F.col("last_name"))),
-        "player_id", ["full_name", "position"])
     pay = (staging.stg_salaries(raw_salaries).select("player_id", "year", "salary", "team_id").distinct()
            .groupBy("player_id", "year").agg(F.sum("salary").alias("salary")))
-    seasons = A.player_season_totals(lines).join(pay, ["player_id", "year"], "left").join(roster, "player_id", "left")
+    seasons = (corrected_season_totals(raw_games).join(pay, ["player_id", "year"], "left")
+               .join(current_names(raw_players), "player_id", "left"))
     salary = F.col("salary")
     return seasons.select(
         C.player_season_key(F.col("player_id"), F.col("year")).alias("player_season_id"),

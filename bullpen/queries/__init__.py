@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bullpen.plans import audits, checks, history, reports, seasons
+from bullpen.plans import audits, checks, clustered, corrections, history, opponents, reports, seasons, summaries
 from bullpen.plans.models import build_models, Models
 from bullpen.plans.semantic import Facts, metric_query, single_metric_by_season
 from bullpen.session import fresh_subdir
@@ -109,6 +109,14 @@ def pitcher_salary_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.orderBy(F.col("year").desc_nulls_first(), F.col("salary").desc_nulls_first())
 
 
+def clustered_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Careers of all players, from roster and facts stored with each player's rows together."""
+    m = models(spark, data_dir, ordered=False)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tables = clustered.store_by_player({name: m.get(name) for name in clustered.CAREER_TOTALS}, warehouse(spark), buckets)
+    return clustered.player_careers(tables)
+
+
 # --- reports ----------------------------------------------------------------------------
 
 def _report(spark: SparkSession, data_dir: str, name: str, export: bool) -> DataFrame:
@@ -176,6 +184,11 @@ def season_performance_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir, "season_performance_totals", False)
 
 
+def payroll_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payroll, mean contract and contract count by league, division, team and season, with all subtotals."""
+    return reports.payroll_cube(models(spark, data_dir, ordered=False).fct_player_salaries)
+
+
 def cumulative_salary_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running payroll per paying team's league through each spine year."""
     return reports.cumulative_salary_by_league(facts(spark, data_dir))
@@ -305,6 +318,40 @@ def pitcher_season_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.pitcher_season_to_date(m.stg_game_stats, m.stg_players)
 
 
+def season_totals_with_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season totals kept current over successive watermarks, later corrections replacing what they correct."""
+    games = load_sources(spark, data_dir).games
+    state = fresh_subdir(spark, "corrected-totals")
+    for mark in _marks_until_newest(games):
+        table = corrections.refresh_season_totals(spark, games, state, mark)
+    return table
+
+
+def opponent_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season batting average and ERA per player, as they were and adjusted for the opponents faced."""
+    return opponents.opponent_adjusted_rates(corrected_game_lines(spark, data_dir))
+
+
+def season_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best players of each season in eight season totals."""
+    raw = load_sources(spark, data_dir)
+    return seasons.season_leaders(raw.games, raw.players)
+
+
+# --- stored summaries -------------------------------------------------------------------
+
+def salary_quantiles_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and extreme salaries by position over all seasons, from stored summaries."""
+    fact = models(spark, data_dir, ordered=False).fct_player_salaries
+    return summaries.salary_quantiles(summaries.store_salary_summaries(fact, warehouse(spark)))
+
+
+def returning_players_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of players who appear in both of any two seasons, from stored summaries."""
+    games = models(spark, data_dir, ordered=False).stg_game_stats
+    return summaries.returning_players(summaries.store_season_players(games, warehouse(spark)))
+
+
 # --- checks -----------------------------------------------------------------------------
 
 def _check_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -346,6 +393,12 @@ def impossible_game_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.impossible_game_lines(models(spark, data_dir).stg_game_stats, warehouse(spark, "audit"))
 
 
+def probable_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each player id missing from the roster, the roster ids one typing error away."""
+    m = models(spark, data_dir)
+    return audits.probable_player_ids(m.stg_players, m.stg_salaries, m.stg_game_stats)
+
+
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summed metrics of the built fact tables beside those of their raw sources, per year."""
     raw = load_sources(spark, data_dir)
@@ -404,6 +457,13 @@ REFRESH_WATERMARKS = [
 ]
 
 
+def _marks_until_newest(feed: DataFrame) -> list[dt.datetime]:
+    """The watermarks of successive runs, the last of them the newest load of ``feed``."""
+    # As text, the newest load time reads the same whatever the time zone of the machine.
+    newest = feed.agg(F.date_format(F.max("loaded_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")).first()[0]
+    return sorted({*REFRESH_WATERMARKS, *([dt.datetime.fromisoformat(newest)] if newest else [])})
+
+
 def incremental_player_season_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season fact kept current over successive watermarks; the final table."""
     from bullpen.plans import incremental
@@ -433,14 +493,17 @@ def roster_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     players = load_sources(spark, data_dir).players
     state = fresh_subdir(spark, "roster-history")
-    # As text, the newest load time reads the same whatever the time zone of the machine.
-    newest = players.agg(F.date_format(F.max("loaded_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")).first()[0]
-    last = [dt.datetime.fromisoformat(newest)] if newest else []
-    for mark in sorted({*REFRESH_WATERMARKS, *last}):
+    for mark in _marks_until_newest(players):
         table = history.refresh_roster_history(spark, players, state, mark)
     return table
 
 
+def game_lines_with_roster_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Game lines with the name and position the roster gave each player on the day of the game."""
+    raw = load_sources(spark, data_dir)
+    return history.game_lines_with_roster_in_force(raw.games, raw.players)
+
+
 # --- streaming --------------------------------------------------------------------------
 
 def _game_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -479,3 +542,13 @@ def streaming_pitcher_season_totals(spark: SparkSession, data_dir: str) -> DataF
                                   f"{base}/checkpoint")
     query.awaitTermination()
     return VersionedTable(spark, f"{base}/table").read()
+
+
+def streaming_paid_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each contract has bought so far, from the contract and game-line streams; the final table."""
+    from bullpen.sources.store import VersionedTable
+    from bullpen.streaming import paid_seasons, read_feed_stream
+    base = fresh_subdir(spark, "paid-seasons-stream")
+    contracts = read_feed_stream(spark, f"{data_dir}/raw_salaries*.parquet", "raw_salaries")
+    paid_seasons(contracts, _game_stream(spark, data_dir), f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return VersionedTable(spark, f"{base}/table").read()

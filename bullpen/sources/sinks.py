@@ -101,6 +101,22 @@ class Warehouse:
         self._point_table(schema, name, location, written.schema)
         return written, rows
 
+    def publish_clustered(self, df: DataFrame, layer_schema: str | None, name: str, column: str, buckets: int) -> DataFrame:
+        """Replace table ``name`` by ``df`` stored in ``buckets`` by a hash of ``column``, and read it back.
+
+        Tables clustered alike can be totalled by, and joined on, that column without a
+        shuffle.  The new version is complete before the name changes over to it.
+        """
+        schema, version = self.schema_for(layer_schema), uuid.uuid4().hex[:12]
+        self._ensure_schema(schema)
+        fresh = f"`{schema}`.`{name}_{version}`"
+        # One task per bucket writes one file, instead of each task a file per bucket.
+        (df.repartition(buckets, column).write.format("parquet").bucketBy(buckets, column).sortBy(column)
+         .option("path", f"{self.root}/{schema}/{name}/v-{version}").saveAsTable(fresh))
+        self.spark.sql(f"DROP TABLE IF EXISTS `{schema}`.`{name}`")
+        self.spark.sql(f"ALTER TABLE {fresh} RENAME TO `{schema}`.`{name}`")
+        return self.spark.table(f"`{schema}`.`{name}`")
+
     def _point_table(self, schema: str, name: str, location: str, columns) -> None:
         """Point catalog entry ``schema.name`` at ``location``.
 

@@ -10,18 +10,18 @@ from bullpen.functions import columns as C
 from bullpen.operators import aggregates as A
 from bullpen.operators import filters
 from bullpen.plans import staging
-from bullpen.schemas import RAW_GAME_STATS
+from bullpen.schemas import SOURCE_SCHEMAS
 from bullpen.sources.store import VersionedTable
 
 
-def read_game_stream(spark: SparkSession, path: str, file_pattern: str | None = None,
+def read_feed_stream(spark: SparkSession, path: str, name: str, file_pattern: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Game-line Parquet files arriving under ``path``, read as a stream with the declared schema.
+    """Parquet files of raw feed ``name`` arriving under ``path``, read as a stream with the declared schema.
 
     ``file_pattern`` limits the stream to matching file names when the
     folder also holds other files.
     """
-    reader = spark.readStream.schema(RAW_GAME_STATS)
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
@@ -29,6 +29,12 @@ def read_game_stream(spark: SparkSession, path: str, file_pattern: str | None =
     return reader.parquet(path)
 
 
+def read_game_stream(spark: SparkSession, path: str, file_pattern: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Game-line files arriving under ``path`` as a stream; see ``read_feed_stream``."""
+    return read_feed_stream(spark, path, "raw_game_stats", file_pattern, max_files_per_trigger)
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
@@ -133,3 +139,35 @@ def pitcher_season_totals(stream: DataFrame, players: DataFrame, table_dir: str,
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(_merge_into(table_dir, ["player_id", "year"], "year", finish)))
     return _trigger(writer, available_now).start()
+
+
+def paid_seasons(contracts: DataFrame, games: DataFrame, table_dir: str, checkpoint_dir: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Contract lines beside what the player did in the year they pay for, from two streams.
+
+    Both streams feed one running aggregate per player and year, which holds the season's
+    totals and its few contract lines.  So either side may come first, however much earlier,
+    and nothing expires.  Each batch's updated player-years replace their rows in the
+    versioned table at ``table_dir``; a player-year has rows once both sides have come.
+    """
+    paid = staging.stg_salaries(contracts).select(
+        "player_id", "year", F.struct("team_id", "salary").alias("contract"))
+    outputs = {"total_hits": "hits", "total_home_runs": "home_runs", "total_wins": "win"}
+    lines = staging.stg_game_stats(games).select("player_id", A.season_year(), F.lit(1).alias("game_lines"), *outputs.values())
+    both = paid.unionByName(lines, allowMissingColumns=True).where("player_id IS NOT NULL AND year IS NOT NULL")
+    state = both.groupBy("player_id", "year").agg(
+        F.count("game_lines").alias("game_lines"), *[F.sum(column).alias(name) for name, column in outputs.items()],
+        F.collect_list("contract").alias("contracts"))
+
+    def finish(batch: DataFrame) -> DataFrame:
+        rows = batch.where("game_lines > 0").select("*", F.explode("contracts").alias("contract"))
+        salary = F.col("contract.salary")
+        return rows.select(
+            "player_id", "year", "contract.team_id", "contract.salary", "game_lines", *outputs,
+            C.unit_cost(salary, F.col("total_hits")).alias("cost_per_hit"),
+            C.unit_cost(salary, F.col("total_home_runs")).alias("cost_per_home_run"),
+            C.unit_cost(salary, F.col("total_wins")).alias("cost_per_win"))
+
+    writer = (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(_merge_into(table_dir, ["player_id", "year"], "year", finish)))
+    return _trigger(writer, available_now).start()
