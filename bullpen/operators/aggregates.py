@@ -132,14 +132,21 @@ def pitcher_season_totals(lines: DataFrame, pitchers: DataFrame) -> DataFrame:
 def player_value_totals(per_player: DataFrame, players: DataFrame) -> DataFrame:
     """Season totals per player_id, full_name, position and year, plus season rates.
 
-    ``per_player`` has the ``VALUE_TOTALS`` of each player and year.  Lines pair with every roster row of their player (unknown players drop
-    out), so each roster row's copy of a season counts once per matching row.
+    ``per_player`` has the ``VALUE_TOTALS`` of each player and year.  Lines pair with every
+    roster row of their player (unknown players drop out), so a season counts once per
+    matching row.
+
+    A player's seasons travel as one array, with one entry per calendar year.  However few
+    of the totals a reader needs, the lines are then totalled and shuffled in the same way,
+    and Spark does this once for all readers within a plan.
     """
-    roster = players.select("player_id", "full_name", "position")
-    pairs = per_player.join(roster, "player_id", "inner")
-    seasons = (pairs.groupBy("player_id", "full_name", "position", "year")
-               .agg(*_sums({k: k for k in VALUE_TOTALS})))
-    return seasons.select(
+    careers = per_player.where(F.col("player_id").isNotNull()).groupBy("player_id").agg(
+        F.collect_list(F.struct("year", *VALUE_TOTALS)).alias("seasons"))
+    roster = players.groupBy("player_id", "full_name", "position").agg(F.count("*").alias("copies"))
+    seasons = careers.join(roster, "player_id").select("player_id", "full_name", "position", "copies", F.inline("seasons"))
+    times = {name: F.col(name) * F.col("copies") for name in VALUE_TOTALS}
+    times["total_innings_pitched"] = times["total_innings_pitched"].cast(SEASON_INNINGS)
+    return seasons.withColumns(times).select(
         "player_id", "full_name", "position", "year", *VALUE_TOTALS.keys(),
         C.batting_average(F.col("total_hits"), F.col("total_at_bats")).alias("batting_average"),
         C.era(F.col("total_earned_runs"), F.col("total_innings_pitched")).alias("era"),

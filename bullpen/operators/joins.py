@@ -69,15 +69,17 @@ def join_value_salaries(seasons: DataFrame, salaries: DataFrame) -> DataFrame:
     return seasons.join(salaries, ["player_id", "year"], "left")
 
 
-def join_league_averages(seasons: DataFrame, averages: DataFrame) -> DataFrame:
+def join_league_averages(seasons: DataFrame, averages: DataFrame, positions: DataFrame) -> DataFrame:
     """Left join of season rows to their year-and-position averages.
 
-    The averages have one row per season and position, so the join key has
-    few values: a shuffle join would send each season-position's rows to a
-    single task.  The averages are broadcast once their row count is
-    checked; beyond the limit the join falls back to a shuffle join.
+    The join key has few values: a shuffle join would send each
+    season-position's rows to a single task.  The averages have at most one row
+    per calendar year and position, so counting ``positions``, the roster's,
+    bounds them without a pass over the game lines.  Beyond the limit the
+    join falls back to a shuffle join.
     """
-    return seasons.join(bounded_broadcast(averages), ["year", "position"], "left")
+    few = positions.distinct().count() <= BROADCAST_ROW_LIMIT // 100
+    return seasons.join(F.broadcast(averages) if few else averages, ["year", "position"], "left")
 
 
 def join_fixed_team(players: DataFrame, teams: DataFrame, team_id: str) -> DataFrame:

@@ -44,26 +44,19 @@ def check_accepted_values(df: DataFrame, column: str, values: list) -> DataFrame
             .agg(F.count(F.lit(1)).alias("occurrences")))
 
 
-def check_relationships(child: DataFrame, column: str, parent: DataFrame,
-                        field: str) -> DataFrame:
-    """Child rows whose non-NULL ``column`` matches no parent ``field``.
+def parent_keys(parent: DataFrame, field: str) -> DataFrame:
+    """Distinct non-NULL values of a parent's ``field`` as column ``known``, for any number of checks.
 
-    The child may be every game line; the parent keys (a roster) are
-    broadcast after a size check so the lines are not shuffled for the
-    check, with a shuffle anti-join beyond the limit.
+    The child may be every game line; the keys (a roster's) are broadcast after a
+    size check so the lines are not shuffled for it, with a shuffle join beyond
+    the limit.
     """
-    keys = _parent_keys(parent, field, column)
-    return child.where(F.col(column).isNotNull()).join(bounded_broadcast(keys), column, "left_anti")
+    return bounded_broadcast(parent.select(F.col(field).alias("known")).where(F.col("known").isNotNull()).distinct())
 
 
-def mark_known(child: DataFrame, column: str, parent: DataFrame, field: str, flag: str) -> DataFrame:
-    """All child rows with ``flag``: true where ``column`` matches a parent ``field``, else NULL."""
-    keys = _parent_keys(parent, field, column).withColumn(flag, F.lit(True))
-    return child.join(bounded_broadcast(keys), column, "left")
-
-
-def _parent_keys(parent: DataFrame, field: str, name: str) -> DataFrame:
-    return parent.select(F.col(field).alias(name)).where(F.col(name).isNotNull()).distinct()
+def check_relationships(child: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Child rows whose non-NULL ``column`` is none of the ``parent_keys``."""
+    return child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("known"), "left_anti")
 
 
 def check_expression(df: DataFrame, predicate: Column | str) -> DataFrame:

@@ -45,9 +45,9 @@ def build_all(spark: SparkSession, raw: RawSources, warehouse: Warehouse,
     Views are published for staging and intermediate models and tables are
     written for marts; ``pitcher_salary_analysis`` reads the written salary
     fact.  ``after_each(name, built)`` runs right after each model is built,
-    in build order.  Without it, the mart writes, which do not depend on one
-    another apart from that one, are submitted together so the scheduler
-    can run them side by side.
+    in build order.  Without it, all models, which do not wait for one another
+    apart from that one, are submitted together so the scheduler can run them
+    side by side.
     """
     if lazy is None:
         lazy = build_models(spark, raw, as_of=as_of, share_totals=True)
@@ -61,25 +61,21 @@ def build_all(spark: SparkSession, raw: RawSources, warehouse: Warehouse,
                                            MART_SCHEMA, name)
         return warehouse.publish_table(getattr(lazy, name), MART_SCHEMA, name)
 
-    mart_names = [n for n, layer in MODEL_LAYERS.items() if layer == "mart"]
-    for name, layer in MODEL_LAYERS.items():
-        if layer == "mart":
-            continue
+    def publish(name: str) -> DataFrame:
         publish_view(lazy.live(name), name)
-        built[name] = getattr(lazy, name)  # this job may read rows that it staged; the view does not
-        if after_each is not None:
-            after_each(name, built)
+        return getattr(lazy, name)  # this job may read totals that it staged; the view does not
+
     if after_each is not None:
-        for name in mart_names:
-            built[name] = write_mart(name)
+        for name, layer in MODEL_LAYERS.items():
+            built[name] = write_mart(name) if layer == "mart" else publish(name)
             after_each(name, built)
         return built
-    with ThreadPoolExecutor(max_workers=len(mart_names)) as pool:
+    with ThreadPoolExecutor(max_workers=len(MODEL_LAYERS)) as pool:
         futures: dict[str, Future] = {}
-        for name in mart_names:
-            pending_fact = futures.get("fct_player_salaries")
-            futures[name] = pool.submit(write_mart, name, pending_fact)
-        for name in mart_names:
+        for name, layer in MODEL_LAYERS.items():
+            futures[name] = (pool.submit(write_mart, name, futures.get("fct_player_salaries")) if layer == "mart"
+                             else pool.submit(publish, name))
+        for name in MODEL_LAYERS:
             built[name] = futures[name].result()
     return {name: built[name] for name in MODEL_LAYERS}
 

@@ -80,8 +80,13 @@ def checks_of(model: str) -> list[Check]:
     return [c for c in CHECKS if c.model == model]
 
 
-def failing_rows(check: Check, models: dict[str, DataFrame]) -> DataFrame:
-    """The rows a check returns (its violations)."""
+def known_parents(checks: list[Check], models: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The player ids of each parent that relationship checks name, found and counted once for all of them."""
+    return {name: D.parent_keys(models[name], "player_id") for name in {c.parent for c in checks if c.parent}}
+
+
+def failing_rows(check: Check, models: dict[str, DataFrame], parents: dict[str, DataFrame]) -> DataFrame:
+    """The rows a check returns (its violations); ``parents`` are those of ``known_parents``."""
     df = models[check.model]
     if check.check_type == "unique":
         return D.check_unique(df, check.column)
@@ -90,7 +95,7 @@ def failing_rows(check: Check, models: dict[str, DataFrame]) -> DataFrame:
     if check.check_type == "accepted_values":
         return D.check_accepted_values(df, check.column, list(check.values))
     if check.check_type == "relationships":
-        return D.check_relationships(df, check.column, models[check.parent], "player_id")
+        return D.check_relationships(df, check.column, parents[check.parent])
     raise ValueError(check.check_type)
 
 
@@ -122,7 +127,8 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def _suspect_rows(checks: list[Check], models: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def _suspect_rows(checks: list[Check], models: dict[str, DataFrame],
+                  parents: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """For each model with several row-level checks, the rows that fail any of them.
 
     Violations are rare, so this set is small: the model is computed and read
@@ -145,8 +151,8 @@ def _suspect_rows(checks: list[Check], models: dict[str, DataFrame]) -> dict[str
             elif check.check_type == "accepted_values":
                 failing = failing | (value.isNotNull() & ~value.isin(list(check.values)))
             else:
-                rows = D.mark_known(rows, check.column, models[check.parent], "player_id", "__known")
-                failing = failing | (value.isNotNull() & F.col("__known").isNull())
+                rows = rows.join(parents[check.parent], value == F.col("known"), "left")
+                failing = failing | (value.isNotNull() & F.col("known").isNull())
         kept[model] = rows.where(F.coalesce(failing, F.lit(False))).select(*models[model].columns).persist()
     return kept
 
@@ -160,13 +166,14 @@ def store_checks(checks: list[Check], models: dict[str, DataFrame], warehouse: W
     submitted ``parallelism`` at a time so the scheduler can run them side
     by side; a model's row-level checks share one scan of the model.
     """
-    suspects = _suspect_rows(checks, models)
+    parents = known_parents(checks, models)
+    suspects = _suspect_rows(checks, models, parents)
 
     def store(check: Check) -> tuple[DataFrame, int]:
         source = models
         if check.check_type != "unique" and check.model in suspects:
             source = {**models, check.model: suspects[check.model]}
-        return warehouse.store_failures_counted(failing_rows(check, source), check.name)
+        return warehouse.store_failures_counted(failing_rows(check, source, parents), check.name)
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -185,7 +192,8 @@ def run_checks(checks: list[Check], models: dict[str, DataFrame],
     and the counts come from those writes.
     """
     if warehouse is None:
-        return _union([_graded(c, failing_rows(c, models)) for c in checks])
+        parents = known_parents(checks, models)
+        return _union([_graded(c, failing_rows(c, models, parents)) for c in checks])
     stored = store_checks(checks, models, warehouse, parallelism)
     rows = [(c.model, c.column, c.check_type, n, "pass" if n == 0 else "warn")
             for c, (_, n) in zip(checks, stored)]
@@ -206,7 +214,8 @@ def _failures_of(check_type: str, models: dict[str, DataFrame],
     """Each check of ``check_type`` with its failing rows (read from its audit table if kept)."""
     mine = [c for c in CHECKS if c.check_type == check_type]
     if warehouse is None:
-        return [(c, failing_rows(c, models)) for c in mine]
+        parents = known_parents(mine, models)
+        return [(c, failing_rows(c, models, parents)) for c in mine]
     return [(c, rows) for c, (rows, _) in zip(mine, store_checks(mine, models, warehouse))]
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,9 +51,7 @@ def int_pitcher_performance_trends(games: DataFrame, players: DataFrame, ordered
 
 
 def int_player_value_analysis(games: DataFrame, players: DataFrame, salaries: DataFrame,
-                              ordered: bool = True,
-                              stage: Callable[[DataFrame], DataFrame] | None = None,
-                              totals: DataFrame | None = None) -> DataFrame:
+                              ordered: bool = True, totals: DataFrame | None = None) -> DataFrame:
     """Player-season value against salary and against the season's position averages.
 
     ``games``, ``players`` and ``salaries`` are the staging models.  Season
@@ -63,21 +59,17 @@ def int_player_value_analysis(games: DataFrame, players: DataFrame, salaries: Da
     roster rows; each is compared with the mean of its year and position and
     with its contract lines (repeated contract lines repeat the row).
 
-    The season rows feed both the comparison and the averages.  Within one
-    plan Spark cannot share them (each branch prunes different columns), so
-    the game lines would be read and totalled twice.  ``stage``, when given,
-    writes the season rows once (far fewer than the lines) and returns a
-    DataFrame reading them, and both branches read that.  ``totals``, when given,
-    are season totals made before (``all_season_totals``).
+    The season rows feed both the comparison and the averages; the game lines
+    are read and totalled once for both.  ``totals``, when given, are season
+    totals made before (``all_season_totals``).
     """
     if totals is None:
         totals = A.line_totals(games, A.VALUE_TOTALS)
     seasons = A.player_value_totals(totals.select("player_id", "year", *A.VALUE_TOTALS), players)
-    if stage is not None:
-        seasons = stage(seasons)
     averages = A.league_averages(seasons)
     contracts = salaries.select("player_id", "year", "salary", "salary_millions")
-    df = joins.join_league_averages(joins.join_value_salaries(seasons, contracts), averages)
+    df = joins.join_league_averages(joins.join_value_salaries(seasons, contracts), averages,
+                                    players.select("position"))
     value = C.value_score(
         F.col("position"), F.col("total_wins"), F.col("total_saves"),
         F.col("total_strikeouts_pitched"), F.col("total_earned_runs"),

@@ -48,7 +48,7 @@ class Models:
         self.ordered = ordered
         self.share_totals = share_totals
         self._staged: dict[str, DataFrame] = {}
-        self._stage_lock = threading.Lock()
+        self._locks: dict[str, threading.Lock] = {}
 
     @cached_property
     def stg_players(self) -> DataFrame:
@@ -86,13 +86,12 @@ class Models:
 
     def _player_value(self, ordered: bool) -> DataFrame:
         return intermediate.int_player_value_analysis(
-            self.stg_game_stats, self.stg_players, self.stg_salaries, ordered=ordered,
-            stage=self._stage_once("player-value-seasons"), totals=self._totals())
+            self.stg_game_stats, self.stg_players, self.stg_salaries, ordered=ordered, totals=self._totals())
 
     def _stage_once(self, label: str):
         """A stage function that writes its input once per model set under ``label``."""
         def stage(df: DataFrame) -> DataFrame:
-            with self._stage_lock:
+            with self._locks.setdefault(label, threading.Lock()):
                 if label not in self._staged:
                     self._staged[label] = stage_table(df, label)
                 return self._staged[label]

@@ -4,6 +4,7 @@ two facts (the salary fact and the season fact)."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from bullpen.operators import metrics as K
 
+Table = DataFrame | Callable[[], DataFrame]
+
 SALARY_FACT = "player_salary"   # fct_player_salaries
 SEASON_FACT = "player_season"   # player_performance_analysis
 
@@ -71,14 +74,23 @@ PLAYER_DIMENSIONS = ["full_name", "position", "position_abbreviation", "team_nam
 TIME_DIMENSION = "season_date"
 
 
-@dataclass(frozen=True)
 class Facts:
-    """The two fact tables, the roster dimension and the date spine."""
+    """The two fact tables, the roster dimension and the date spine.
+
+    Each is a DataFrame or a function that defines it.  A function is called when a metric
+    or dimension first needs its table, so a request plans only what it reads.
+    """
+
+    def __init__(self, salary_fact: Table, season_fact: Table, roster: Table, spine: Table | None = None):
+        self._tables = {"salary_fact": salary_fact, "season_fact": season_fact, "roster": roster, "spine": spine}
 
-    salary_fact: DataFrame
-    season_fact: DataFrame
-    roster: DataFrame
-    spine: DataFrame | None = None
+    def __getattr__(self, name: str) -> DataFrame:
+        table = self.__dict__.get("_tables", {}).get(name)
+        if table is None:
+            raise AttributeError(name)
+        if callable(table):
+            table = self._tables[name] = table()
+        return table
 
     def table(self, fact: str) -> DataFrame:
         return self.salary_fact if fact == SALARY_FACT else self.season_fact

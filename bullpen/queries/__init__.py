@@ -40,8 +40,8 @@ def warehouse(spark: SparkSession, label: str = "warehouse") -> Warehouse:
 
 def facts(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> Facts:
     m = models(spark, data_dir, as_of, ordered=False)
-    return Facts(salary_fact=m.fct_player_salaries, season_fact=m.player_performance_analysis,
-                 roster=m.dim_roster, spine=m.time_spine_daily)
+    return Facts(salary_fact=lambda: m.fct_player_salaries, season_fact=lambda: m.player_performance_analysis,
+                 roster=lambda: m.dim_roster, spine=lambda: m.time_spine_daily)
 
 
 # --- staging and intermediate views -----------------------------------------------------

@@ -4,6 +4,7 @@ filters and pruned columns, and results that do not depend on partitioning."""
 import pytest
 
 import bullpen.queries as Q
+from bullpen.plans.semantic import Facts, single_metric_by_season
 from frames import compare
 
 
@@ -71,13 +72,21 @@ def test_few_valued_join_keys_are_broadcast_not_shuffled(spark, data_root):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-def test_value_analysis_reads_staged_seasons_not_game_lines(spark, data_root):
-    """The season rows feed two branches; both read the staged rows, so the
-    game lines are scanned once (when staging), not once per branch."""
+def test_value_analysis_reads_the_game_lines_once(spark, data_root):
+    """The season rows feed the comparison and the averages; both use one scan and one total of the lines."""
+    value = Q.int_player_value_analysis(spark, f"{data_root}/sf0.001")
+    value.collect()
+    final = _plan(value).split("Initial Plan")[0]
+    scans = [line for line in final.splitlines() if "FileScan" in line and "at_bats" in line]
+    assert len(scans) == 1 and "Reused" in final, final
+
+
+def test_a_metric_defines_only_the_fact_it_reads(spark, data_root):
+    def never():
+        raise AssertionError("the season fact is not needed")
     m = Q.models(spark, f"{data_root}/sf0.001", ordered=False)
-    plan = _plan(m.int_player_value_analysis)
-    assert "raw_game_stats" not in plan
-    assert plan.count("player-value-seasons") >= 2
+    found = single_metric_by_season(Facts(lambda: m.fct_player_salaries, never, never), "total_salary")
+    assert found.count() > 0
 
 
 def test_relationship_check_does_not_shuffle_game_lines(spark, data_root):
@@ -88,7 +97,7 @@ def test_relationship_check_does_not_shuffle_game_lines(spark, data_root):
         models = Q.models(spark, f"{data_root}/sf0.001", ordered=False).as_dict()
         check = next(c for c in checks.CHECKS
                      if c.model == "stg_game_stats" and c.check_type == "relationships")
-        plan = _plan(checks.failing_rows(check, models))
+        plan = _plan(checks.failing_rows(check, models, checks.known_parents([check], models)))
         assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
         assert "SortMergeJoin" not in plan
     finally:
