@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bullpen.llm.storage import filesystem
-from bullpen.llm.tokenizing import ByteLevelTokenizer, PieceCache
+from bullpen.llm.tokenizing import MARKS, WORD, ByteLevelTokenizer, PieceCache
 
 PAYLOAD_HEAD = struct.Struct("<BBq")
 FRAME_HEAD = struct.Struct("<QI")
@@ -66,13 +66,32 @@ def read_frame(stream) -> bytes | None:
     return body[:size]
 
 
+class PieceIds(PieceCache):
+    """Ids of each piece of a text as bytes.  A word and the marks after it are kept apart, so a word is encoded once."""
+
+    def __init__(self, tokenizer: ByteLevelTokenizer, dtype: np.dtype):
+        self.tokenizer, self.code = tokenizer, "H" if dtype.itemsize == 2 else "I"
+        super().__init__(self.encode, {s: self.packed([i]) for s, i in tokenizer.special_ids.items()})
+
+    def packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.code}", *ids)
+
+    def encode(self, piece: str) -> bytes:
+        word = WORD.match(piece)
+        if word is None:
+            return self.packed(self.tokenizer.ids(piece))
+        if word.end() == len(piece):
+            return self.packed(self.tokenizer.word_ids(piece))
+        if MARKS.fullmatch(piece, word.end()):
+            return self[word[0]] + self[piece[word.end():]]
+        return self.packed(self.tokenizer.ids(piece))
+
+
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> tuple[ByteLevelTokenizer, PieceCache, np.dtype]:
     tokenizer = ByteLevelTokenizer(path)
     dtype = np.dtype("<u2" if tokenizer.library.get_vocab_size() <= 1 << 16 else "<u4")
-    special = {s: np.array([i], dtype).tobytes() for s, i in tokenizer.special_ids.items()}
-    cache = PieceCache(lambda piece: np.array(tokenizer.ids(piece), dtype).tobytes(), special)
-    return tokenizer, cache, dtype
+    return tokenizer, PieceIds(tokenizer, dtype), dtype
 
 
 def write_token_records(

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from itertools import islice
 from typing import Any
 
 from tokenizers import Tokenizer, pre_tokenizers
@@ -25,8 +26,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+# Words that a byte-level tokenizer splits from what follows: letters of Latin scripts, then marks.
+WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
+MARKS = re.compile("[.,;:!?]+")
+
+
+def _byte_alphabet() -> dict[int, str]:
+    """How byte-level tokenizers write bytes: printable ones as themselves, others from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: chr(0x100 + i) for i, byte in enumerate(others)}
+
+
+BYTE_ALPHABET = _byte_alphabet()
+
+
 class PieceCache(dict):
-    """Value of each key, such as a piece, computed at first use; emptied when it holds ``most``."""
+    """Value of each key, such as a piece, computed at first use; at ``most`` keys the older half goes."""
 
     def __init__(self, compute: Callable[[Any], Any], fixed: dict[Any, Any], most: int = 1_000_000):
         super().__init__(fixed)
@@ -34,7 +50,8 @@ class PieceCache(dict):
 
     def __missing__(self, key: Any) -> Any:
         if len(self) >= self.most:
-            self.clear()
+            for old in list(islice(self, len(self) // 2)):
+                del self[old]
             self.update(self.fixed)
         value = self[key] = self.compute(key)
         return value
@@ -49,6 +66,7 @@ class ByteLevelTokenizer:
             self.library.pre_tokenizer, pre_tokenizers.ByteLevel
         ):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+        self.model = self.library.model
         added = self.library.get_added_tokens_decoder()
         self.special_ids = {token.content: i for i, token in added.items()}
         self._special = re.compile(
@@ -58,6 +76,11 @@ class ByteLevelTokenizer:
     def ids(self, text: str) -> list[int]:
         return self.library.encode(text, add_special_tokens=False).ids
 
+    def word_ids(self, word: str) -> list[int]:
+        """Ids of a text that ``WORD`` matches in full, straight from the merges."""
+        written = word.encode().decode("latin-1").translate(BYTE_ALPHABET)
+        return [token.id for token in self.model.tokenize(written)]
+
     def segments(self, text: str) -> list[str]:
         """The text cut around special strings; those stand at odd places."""
         return self._special.split(text) if self._special else [text]
