@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from bullpen.session import fresh_subdir
 
 
+BROADCAST_LINKS = 500_000
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is linked with, for each node of ``links(a, b)``.
 
@@ -22,12 +25,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         folder = fresh_subdir(spark, "links")
         rows.write.parquet(folder)
         table = spark.read.parquet(folder)
-        return table, tuple(table.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first())
+        return table, tuple(table.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
-    def star(directed: DataFrame, larger: bool) -> DataFrame:
+    def star(directed: DataFrame, larger: bool, few: bool) -> DataFrame:
         """Link each node's neighbours, of which the directed rows hold all or the smaller ones, to the smallest."""
         least = directed.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        joined = directed.join(least, "a")
+        # Not shuffling the links leaves a hub's neighbours in the tasks that they are in.
+        joined = directed.join(F.broadcast(least) if few else least, "a")
         if larger:
             return joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         own = least.select("a", F.col("least").alias("b"))
@@ -38,7 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     table, state = stored(links.where("a <> b").select(*down).distinct())
     while True:
         both = table.union(table.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        table, new = stored(star(star(both, True), False))
+        few = state[0] <= BROADCAST_LINKS  # then there are at most twice as many nodes
+        table, new = stored(star(star(both, True, few), False, few))
         if new == state:
             break
         state = new

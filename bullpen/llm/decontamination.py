@@ -8,8 +8,10 @@ occur are merged into spans.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,10 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from bullpen.llm.fm_index import FMIndex
-from bullpen.llm.storage import utf8
+from bullpen.llm.item_parts import item_parts
+from bullpen.llm.storage import filesystem, utf8
 from bullpen.llm.words import ALPHANUMERIC, word_hashes
+from bullpen.session import fresh_subdir
 
 HIT_TYPES = {
     "n_words": pa.int64(), "n_hit": pa.int64(), "item_ids": pa.list_(pa.string()),
@@ -54,56 +58,82 @@ def phrases_of(items: list[tuple[str | None, str | None]], window: int) -> Phras
         {n: [sorted(x) for x in w.values()] for n, w in found.items()}, [item_id or "" for item_id, _ in items])
 
 
-def search_shard(texts: list[bytes], phrases: Phrases) -> list[tuple[int, int, list[str], list[tuple[int, int]]]]:
+def _known_runs(known: np.ndarray, shortest: int) -> Iterator[tuple[int, int]]:
+    """Start and end of each run of at least ``shortest`` benchmark words."""
+    turns = np.flatnonzero(np.diff(np.concatenate([[0], known.astype(np.int8), [0]])))
+    yield from ((start, end) for start, end in zip(turns[::2].tolist(), turns[1::2].tolist(), strict=True) if end - start >= shortest)
+
+
+def _mark_phrases(words: list[np.ndarray], phrases: Phrases, hit: np.ndarray, items: list[set[str]]) -> None:
+    """Search one part of the benchmark: add to ``hit`` where occurrences begin and end, and to each text's items."""
+    parts, places, first = [], [], 0
+    for own in words:
+        if len(own) and len(phrases.vocabulary):
+            number = np.minimum(np.searchsorted(phrases.vocabulary, own), len(phrases.vocabulary) - 1)
+            for start, end in _known_runs(phrases.vocabulary[number] == own, phrases.shortest):
+                parts += [np.zeros(1, np.int64), number[start:end] + 1]
+                places += [np.full(1, -1), np.arange(first + start, first + end)]
+        first += len(own)
+    if not parts:
+        return
+    index, place = FMIndex(np.concatenate(parts), len(phrases.vocabulary)), np.concatenate(places)
+    bounds = np.cumsum([len(own) for own in words])
+    for length, windows in phrases.windows.items():
+        low, high = index.search(windows)
+        many = high - low
+        window = np.repeat(np.arange(len(windows)), many)
+        rows = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many - low, many)
+        at = place[index.locate(rows)]
+        np.add.at(hit, at, 1)
+        np.add.at(hit, at + length, -1)
+        text = np.searchsorted(bounds, at, side="right")
+        for pair in np.unique(text * len(windows) + window).tolist():
+            items[pair // len(windows)].update(phrases.item_ids[i] for i in phrases.items[length][pair % len(windows)])
+
+
+def search_shard(texts: list[bytes], parts: Iterable[Phrases]) -> list[tuple[int, int, list[str], list[tuple[int, int]]]]:
     """For each text: its words, those inside a phrase, the items found and the byte spans of merged hits."""
-    parts, places, sizes, edges = [], [], [], []
-    first = 0
-    for text in texts:
-        words, starts, ends = word_hashes(text, ALPHANUMERIC)
-        sizes.append(len(words))
-        edges.append((starts, ends))
-        if len(words) and len(phrases.vocabulary):
-            number = np.minimum(np.searchsorted(phrases.vocabulary, words), len(phrases.vocabulary) - 1)
-            known = np.zeros(len(words) + 2, np.int8)
-            known[1:-1] = phrases.vocabulary[number] == words
-            turns = np.flatnonzero(np.diff(known))
-            for start, end in zip(turns[::2].tolist(), turns[1::2].tolist(), strict=True):
-                if end - start >= phrases.shortest:
-                    parts += [np.zeros(1, np.int64), number[start:end] + 1]
-                    places += [np.full(1, -1), np.arange(first + start, first + end)]
-        first += len(words)
-    hit = np.zeros(first + 1, np.int64)  # +1 where a hit begins, -1 after its end
-    items: list[set[int]] = [set() for _ in texts]
-    if parts:
-        index, place = FMIndex(np.concatenate(parts), len(phrases.vocabulary)), np.concatenate(places)
-        bounds = np.cumsum(sizes)
-        for length, windows in phrases.windows.items():
-            low, high = index.search(windows)
-            many = high - low
-            window = np.repeat(np.arange(len(windows)), many)
-            rows = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many - low, many)
-            at = place[index.locate(rows)]
-            np.add.at(hit, at, 1)
-            np.add.at(hit, at + length, -1)
-            text = np.searchsorted(bounds, at, side="right")
-            for pair in np.unique(text * len(windows) + window).tolist():
-                items[pair // len(windows)].update(phrases.items[length][pair % len(windows)])
+    found = [word_hashes(text, ALPHANUMERIC) for text in texts]
+    words = [own for own, _, _ in found]
+    hit = np.zeros(sum(map(len, words)) + 1, np.int64)  # +1 where a hit begins, -1 after its end
+    items: list[set[str]] = [set() for _ in texts]
+    for phrases in parts:
+        _mark_phrases(words, phrases, hit, items)
     inside, out, first = np.cumsum(hit) > 0, [], 0
-    for size, (starts, ends), found in zip(sizes, edges, items, strict=True):
+    for (own, starts, ends), names in zip(found, items, strict=True):
         spans, n_hit = [], 0
-        if found:
-            own = np.zeros(size + 2, np.int8)
-            own[1:-1] = inside[first:first + size]
-            turns, n_hit = np.flatnonzero(np.diff(own)), int(own.sum())
+        if names:
+            marked = np.zeros(len(own) + 2, np.int8)
+            marked[1:-1] = inside[first:first + len(own)]
+            turns, n_hit = np.flatnonzero(np.diff(marked)), int(marked.sum())
             spans = list(zip(starts[turns[::2]].tolist(), ends[turns[1::2] - 1].tolist(), strict=True))
-        out.append((size, n_hit, sorted({phrases.item_ids[i] for i in found}), spans))
-        first += size
+        out.append((len(own), n_hit, sorted(names), spans))
+        first += len(own)
     return out
 
 
+@lru_cache(maxsize=1)
+def _read_phrases(folder: str, name: str) -> Phrases:
+    store, path = filesystem(folder)
+    with store.open_input_stream(f"{path}/{name}") as stream:
+        return pickle.loads(stream.read())
+
+
+def _write_phrases(parts: Iterator[Phrases], folder: str) -> list[str]:
+    """Write each part to a file of the shared folder; the files' names."""
+    store, path = filesystem(folder)
+    store.create_dir(path, recursive=True)
+    names = []
+    for phrases in parts:
+        names.append(f"part-{len(names)}")
+        with store.open_output_stream(f"{path}/{names[-1]}") as stream:
+            stream.write(pickle.dumps(phrases))
+    return names
+
+
 def find_benchmark(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, id_column: str = "item_id", text_column: str = "text",
-    docs_text: str = "text", shard_bytes: int = 16 << 20, benchmark_words: int = 5_000_000,
+    docs_text: str = "text", shard_bytes: int = 16 << 20, part_chars: int = 2 << 20,
 ) -> DataFrame:
     """All rows and columns of ``docs`` with ``n_words``, ``n_hit``, ``item_ids`` and ``spans``.
 
@@ -113,23 +143,23 @@ def find_benchmark(
     no words.  Items that share an id count as one, a NULL id is empty; ``item_ids`` are sorted
     as text.
 
-    The benchmark does not grow with the corpus and is held by every task; one of more
-    than ``benchmark_words`` words is refused.  Columns with the new names are replaced.
+    The benchmark lies in the shared folder in parts of ``part_chars`` characters.  A task
+    holds one part at a time and searches its documents for all of them, so the benchmark may
+    have any size.  Columns with the new names are replaced.
     """
-    items, words = [], 0
-    for row in benchmark.select(F.col(id_column).cast("string"), F.col(text_column).cast("string")).toLocalIterator():
-        words += len((row[1] or "").split())
-        if words > benchmark_words:
-            raise ValueError(f"the benchmark has more than {benchmark_words} words; search it in parts")
-        items.append((row[0], row[1]))
-    phrases = docs.sparkSession.sparkContext.broadcast(phrases_of(sorted(items, key=str), window))
+    folder = fresh_subdir(docs.sparkSession, "phrases")
+    items = benchmark.select(F.col(id_column).cast("string").alias("id"), F.col(text_column).alias("text"))
+    names = _write_phrases(
+        (phrases_of([(item_id, text) for item_id, texts in part for text in texts], window)
+         for part in item_parts(items, "id", "text", part_chars)), folder)
     kept = docs.drop(*HIT_TYPES)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple[pa.RecordBatch, list[bytes]]] = []
 
         def flush() -> Iterator[pa.RecordBatch]:
-            found = iter(search_shard([text for _, own in waiting for text in own], phrases.value))
+            found = iter(search_shard(
+                [text for _, own in waiting for text in own], (_read_phrases(folder, name) for name in names)))
             for batch, own in waiting:
                 rows = [dict(zip(HIT_TYPES, next(found), strict=True)) for _ in own]
                 for row in rows:

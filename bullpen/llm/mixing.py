@@ -75,7 +75,7 @@ def schedule(
 
 def mix_sources(
     rows: DataFrame, order_by: list[str], source_column: str = "source", weights: dict[str | None, float] | None = None,
-    exponent: float = 0.5, block_rows: int = 64, period: int = 1024, buckets: int = 256,
+    exponent: float = 0.5, block_rows: int = 64, period: int = 1024, buckets: int | None = None,
 ) -> DataFrame:
     """All rows with ``mix_slot`` and ``mix_row``: ordered by both, the sources are mixed to their weights.
 
@@ -84,10 +84,16 @@ def mix_sources(
     leaves out comes last, after all others.  No row is dropped or repeated; a source's own
     rows come in an order fixed by hashes of ``order_by``.  NULL is a source of its own.
     The driver schedules ``period`` blocks at a time and writes them down, so its memory
-    does not grow with the rows.
+    does not grow with the rows.  A source is numbered in ``buckets``, by default of about
+    half a million rows.  Columns called ``mix_slot`` or ``mix_row`` are replaced.
     """
-    spark, key = rows.sparkSession, F.col(source_column)
-    counts = rows.groupBy(key.cast("string").alias("source")).count().collect()
+    spark = rows.sparkSession
+    kept = rows.drop("mix_slot", "mix_row")
+    keys = [f"key{i}" for i in range(len(order_by))]
+    # Rows travel as one column, so no name of theirs can clash with one used here.
+    packed = kept.select(F.struct("*").alias("row"), F.col(source_column).cast("string").alias("source"),
+                         *[F.col(c).alias(key) for c, key in zip(order_by, keys, strict=True)])
+    counts = packed.groupBy("source").count().collect()
     names = sorted((row["source"] for row in counts), key=lambda s: (s is not None, s))
     sizes = {row["source"]: row["count"] for row in counts}
     blocks = {i: -(-sizes[name] // block_rows) for i, name in enumerate(names)}
@@ -97,21 +103,19 @@ def mix_sources(
     runs = chain(
         schedule(listed, {i: targets[names[i]] for i in listed}, period),
         schedule(rest, {i: sizes[names[i]] for i in rest}, period, sum(listed.values())))
-    folder, columns = fresh_subdir(spark, "mix-plan"), "_source string, _from long, _slots array<long>"
+    folder, columns = fresh_subdir(spark, "mix-plan"), "of string, from long, slots array<long>"
     while True:
         some = [(names[i], first, slots) for i, first, slots in islice(runs, PLAN_ROWS)]
         spark.createDataFrame(some, columns).coalesce(1).write.mode("append").parquet(folder)
         if len(some) < PLAN_ROWS:
             break
     plan = (
-        spark.read.schema(columns).parquet(folder).select("_source", "_from", F.posexplode("_slots").alias("_turn", "mix_slot"))
-        .select("_source", (F.col("_from") + F.col("_turn")).alias("_place"), "mix_slot"))
+        spark.read.schema(columns).parquet(folder).select("of", "from", F.posexplode("slots").alias("turn", "mix_slot"))
+        .select("of", (F.col("from") + F.col("turn")).alias("place"), "mix_slot"))
     if sum(blocks.values()) <= BROADCAST_BLOCKS:
         plan = F.broadcast(plan)
-    numbered = number_rows(rows, source_column, order_by, buckets, "_number").withColumn(
-        "_block", F.floor(F.col("_number") / block_rows))
+    buckets = buckets or max(256, -(-max(sizes.values(), default=0) // 500_000))
+    numbered = number_rows(packed, "source", keys, buckets, "number").withColumn("block", F.floor(F.col("number") / block_rows))
     return (
-        numbered.join(plan, key.cast("string").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_place")))
-        .withColumn("mix_row", (F.col("_number") % block_rows).cast("int"))
-        .drop("_number", "_block", "_source", "_place")
-    )
+        numbered.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("place")))
+        .select("row.*", "mix_slot", (F.col("number") % block_rows).cast("int").alias("mix_row")))

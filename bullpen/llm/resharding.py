@@ -93,29 +93,33 @@ def assign_blocks(
 
 def reshard(
     rows: DataFrame, folder: str, old_shard: Column, shards: int, size: Column,
-    order_by: list[str], blocks: int = 1024,
+    order_by: list[str], blocks: int | None = None,
 ) -> DataFrame:
     """All rows with ``shard`` and ``slot`` (a gapless number from 0 in each shard), as they lie now.
 
     ``old_shard`` is the number of the shard a row lies in, below ``shards``; ``size`` its
     bytes, at least 1.  ``order_by`` names columns that tell rows apart; equal rows are all
     kept.  Shards of which a block leaves or which receive one are written to ``folder``,
-    which must be new; the others stay where they are.  The driver holds at most
-    ``shards * blocks`` sums.  Columns named ``shard`` or ``slot`` are replaced.
+    which must be new; the others stay where they are.  A shard is cut into ``blocks``, by
+    default of at most about a million rows; the driver holds one sum for each.  Columns
+    named ``shard`` or ``slot`` are replaced.
     """
-    placed = rows.drop("shard", "slot").withColumns({
-        "_old": old_shard.cast("int"), "_block": F.pmod(F.xxhash64(*order_by), F.lit(blocks)).cast("int")})
-    sums = placed.groupBy("_old", "_block").agg(F.count("*"), F.sum(size)).collect()
+    blocks = blocks or max(1024, -(-rows.count() // 1_000_000))
+    keys = [f"key{i}" for i in range(len(order_by))]
+    kept = [c for c in rows.columns if c not in ("shard", "slot")]
+    # Rows travel as one column, so no name of theirs can clash with one used here.
+    placed = rows.select(
+        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), old_shard.cast("int").alias("old"), size.alias("size"),
+        F.pmod(F.xxhash64(*order_by), F.lit(blocks)).cast("int").alias("block"),
+        *[F.col(c).alias(key) for c, key in zip(order_by, keys, strict=True)])
+    sums = placed.groupBy("old", "block").agg(F.count("*"), F.sum("size")).collect()
     plan = assign_blocks(sorted(map(tuple, sums)), shards)
     changed = sorted({shard for old, _, to, _ in plan if old != to for shard in (old, to)})
     # At most shards * blocks rows, so the plan is small at any size of the data.
-    planned = rows.sparkSession.createDataFrame(plan, "_old int, _block int, shard int, _first long")
-    within = Window.partitionBy("_old", "_block").orderBy(*order_by)
-    numbered = (
-        placed.join(F.broadcast(planned), ["_old", "_block"])
-        .withColumn("slot", F.col("_first") + F.row_number().over(within) - 1)
-        .drop("_old", "_block", "_first")
-    )
+    planned = rows.sparkSession.createDataFrame(plan, "old int, block int, shard int, first long")
+    within = Window.partitionBy("old", "block").orderBy(*keys)
+    numbered = placed.join(F.broadcast(planned), ["old", "block"]).select(
+        "row.*", "shard", (F.col("first") + F.row_number().over(within) - 1).alias("slot"))
     is_changed = F.col("shard").isin(changed)
     numbered.where(is_changed).write.partitionBy("shard").parquet(f"{folder}/shards")
     written = rows.sparkSession.read.schema(numbered.schema).parquet(f"{folder}/shards")
