@@ -60,7 +60,9 @@ def _as_laid_down(docs: DataFrame) -> list[Column]:
         docs.select("_metadata.row_index")
     except AnalysisException:
         return [F.monotonically_increasing_id()]
-    return [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    # The number in a file's name has five digits or more, so a longer name comes later.
+    name = F.col("_metadata.file_name")
+    return [F.length(name), name, F.col("_metadata.row_index")]
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
