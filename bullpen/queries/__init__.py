@@ -533,15 +533,13 @@ def streaming_player_season_totals(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def streaming_pitcher_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running per pitcher-season totals from the game-line stream; the final table."""
+    """Running season totals from the game-line stream, read with the roster's pitchers; the final rows."""
     from bullpen.sources.store import VersionedTable
-    from bullpen.streaming import pitcher_season_totals
+    from bullpen.streaming import pitched_season_totals, pitcher_seasons
     base = fresh_subdir(spark, "pitcher-season-stream")
-    players = models(spark, data_dir, ordered=False).stg_players
-    query = pitcher_season_totals(_game_stream(spark, data_dir), players, f"{base}/table",
-                                  f"{base}/checkpoint")
-    query.awaitTermination()
-    return VersionedTable(spark, f"{base}/table").read()
+    pitched_season_totals(_game_stream(spark, data_dir), f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    totals = VersionedTable(spark, f"{base}/table").read()
+    return pitcher_seasons(totals, models(spark, data_dir, ordered=False).stg_players)
 
 
 def streaming_paid_seasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,42 +105,44 @@ def player_season_totals(stream: DataFrame, table_dir: str, checkpoint_dir: str,
     return _trigger(writer, available_now).start()
 
 
-def pitcher_season_totals(stream: DataFrame, players: DataFrame, table_dir: str,
-                          checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Running season totals per roster pitcher from the game-line stream.
+def pitched_season_totals(stream: DataFrame, table_dir: str, checkpoint_dir: str,
+                          available_now: bool = True) -> StreamingQuery:
+    """Running season totals of pitched lines, for every player id, from the game-line stream.
 
     Pitched lines (innings > 0) with a date are totalled per player and year
-    first, so a pitcher with very many lines is one row per task when the data
-    is shuffled.  Each batch's totals then meet the roster (``players``, staged):
-    a season counts once per roster row of a 'Pitcher' with its id, as if each
-    line had been paired with each of these rows.
+    before the shuffle, so a pitcher with very many lines is one row per task.
+    The table at ``table_dir`` holds nothing of the roster; ``pitcher_seasons``
+    joins that when the table is read.
     """
     lines = filters.filter_pitched_games(staging.stg_game_stats(stream)).where(
         F.col("game_date").isNotNull() & F.col("player_id").isNotNull())
     ip = F.col("innings_pitched")
-    sums = {
-        "season_innings": F.sum(ip), "season_earned_runs": F.sum("earned_runs"),
-        "season_strikeouts": F.sum("strikeouts_pitched"),
-        "season_quality_starts": F.sum(C.quality_start(ip, F.col("earned_runs"))),
-    }
-    totals = lines.groupBy(F.col("player_id"), A.season_year()).agg(*[s.alias(n) for n, s in sums.items()])
-    roster_rows = filters.filter_pitchers(players).groupBy("player_id").agg(F.count("*").alias("roster_rows"))
-
-    def finish(batch: DataFrame) -> DataFrame:
-        paired = batch.join(roster_rows, "player_id").withColumns(
-            {name: F.col(name) * F.col("roster_rows") for name in sums})
-        innings = F.col("season_innings").cast(A.SEASON_INNINGS)
-        return paired.select(
-            "player_id", "year", innings.alias("season_innings"), "season_earned_runs",
-            "season_strikeouts", "season_quality_starts",
-            C.era(F.col("season_earned_runs"), innings).alias("season_era"))
-
+    totals = lines.groupBy(F.col("player_id"), A.season_year()).agg(
+        F.sum(ip).alias("season_innings"), F.sum("earned_runs").alias("season_earned_runs"),
+        F.sum("strikeouts_pitched").alias("season_strikeouts"),
+        F.sum(C.quality_start(ip, F.col("earned_runs"))).alias("season_quality_starts"))
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_merge_into(table_dir, ["player_id", "year"], "year", finish)))
+              .foreachBatch(_merge_into(table_dir, ["player_id", "year"], "year")))
     return _trigger(writer, available_now).start()
 
 
+def pitcher_seasons(totals: DataFrame, players: DataFrame) -> DataFrame:
+    """Season totals per pitcher of the roster as it is now (``players``, staged).
+
+    A season counts once per roster row of a 'Pitcher' with its id, as if each line
+    had been paired with each of these rows.  A player who is new to the roster, or
+    became a pitcher, has all earlier seasons at once.
+    """
+    roster_rows = filters.filter_pitchers(players).groupBy("player_id").agg(F.count("*").alias("roster_rows"))
+    sums = ("season_innings", "season_earned_runs", "season_strikeouts", "season_quality_starts")
+    paired = totals.join(roster_rows, "player_id").withColumns({name: F.col(name) * F.col("roster_rows") for name in sums})
+    innings = F.col("season_innings").cast(A.SEASON_INNINGS)
+    return paired.select(
+        "player_id", "year", innings.alias("season_innings"), *sums[1:],
+        C.era(F.col("season_earned_runs"), innings).alias("season_era"))
+
+
 def paid_seasons(contracts: DataFrame, games: DataFrame, table_dir: str, checkpoint_dir: str,
                  available_now: bool = True) -> StreamingQuery:
     """Contract lines beside what the player did in the year they pay for, from two streams.

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from bullpen.plans.models import build_models
 from bullpen.sources.raw import load_sources
 from bullpen.sources.store import VersionedTable
-from bullpen.streaming import (pitcher_season_totals, player_season_totals, read_game_stream,
-                               stage_game_lines)
+from bullpen.streaming import (pitched_season_totals, pitcher_seasons, player_season_totals,
+                               read_game_stream, stage_game_lines)
 from frames import compare
 
 
@@ -50,8 +50,8 @@ def test_staging_and_totals_survive_a_restart(spark, data_root, scratch):
         q2 = player_season_totals(read_game_stream(spark, feed, max_files_per_trigger=1),
                                   f"{scratch}/players", f"{scratch}/cp-players")
         q2.awaitTermination()
-        q3 = pitcher_season_totals(read_game_stream(spark, feed, max_files_per_trigger=1),
-                                   m.stg_players, f"{scratch}/pitchers", f"{scratch}/cp-pitchers")
+        q3 = pitched_season_totals(read_game_stream(spark, feed, max_files_per_trigger=1),
+                                   f"{scratch}/pitchers", f"{scratch}/cp-pitchers")
         q3.awaitTermination()
 
     _publish(spark, parts, feed, 2)
@@ -66,8 +66,16 @@ def test_staging_and_totals_survive_a_restart(spark, data_root, scratch):
     expected = m.player_performance_analysis.select(*totals.columns).distinct()
     assert compare(*_rows(totals), *_rows(expected)) == []
 
-    pitchers = VersionedTable(spark, f"{scratch}/pitchers").read()
+    pitched = VersionedTable(spark, f"{scratch}/pitchers").read()
+    pitchers = pitcher_seasons(pitched, m.stg_players)
     log = m.int_pitcher_performance_trends.where("game_date is not null").select(
         "player_id", F.year("game_date").cast("int").alias("year"), "season_innings",
         "season_earned_runs", "season_strikeouts", "season_quality_starts", "season_era").distinct()
     assert compare(*_rows(pitchers), *_rows(log)) == []
+
+    # A changed roster record shows in seasons that are already totalled.
+    one = pitchers.orderBy("player_id").first().player_id
+    moved = m.stg_players.withColumn(
+        "position", F.when(F.col("player_id") == one, F.lit("Catcher")).otherwise(F.col("position")))
+    now = pitcher_seasons(pitched, moved)
+    assert compare(*_rows(now), *_rows(pitchers.where(F.col("player_id") != one))) == []
