@@ -31,6 +31,7 @@ MISSED = 4e-10  # probability that a pair at the threshold agrees in no band
 BAND_VALUES = 500  # min-hash values of a text at most; only very low thresholds take more
 BLOCK_WEIGHT = 500_000  # n-grams that a task compares at once, each set counting 100 more
 BROADCAST_SETS = 1_000_000
+COMMON_SETS = 1000
 
 
 def shingles(text: bytes, length: int) -> np.ndarray:
@@ -174,10 +175,16 @@ def similar_documents(
     roots = connected_components(links.select("a", "b")).withColumnRenamed("node", "set")
     first = roots.join(sets, "set").groupBy("root").agg(F.min("first_id").alias("component_id"))
     linked = links.groupBy(F.col("a").alias("set")).agg(F.sum("links").alias("links"))
-    named = (
+    named = stored(
         sets.join(roots.join(first, "root"), "set", "left").join(linked, "set", "left")
-        .select("set", F.coalesce("component_id", "first_id").alias("component_id"),
-                (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    return sketches.drop("bands").join(named, "set", "left").select(
+        .select("set", "copies", F.coalesce("component_id", "first_id").alias("component_id"),
+                (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "named")
+    # Fewer than COMMON_SETS sets can each belong to more than that fraction of the rows.  Their rows, and
+    # those without a set, stay where they are; those of the other sets spread evenly by their set.
+    common = F.broadcast(named.where(F.col("copies") * COMMON_SETS > sketches.count()))
+    rows = sketches.drop("bands")
+    kept = rows.join(common, "set", "left").where("set IS NULL OR copies IS NOT NULL")
+    moved = rows.where("set IS NOT NULL").join(common, "set", "left_anti").join(named, "set")
+    return kept.unionByName(moved).select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"))

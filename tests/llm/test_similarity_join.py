@@ -48,6 +48,15 @@ def test_equals_brute_force(spark):
     assert max(links for *_, links in found.values()) >= 3
 
 
+def test_rows_of_common_sets_get_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "COMMON_SETS", 4)
+    texts = made_up_texts()
+    texts += [texts[0]] * len(texts)  # over half of all rows have one set
+    docs = spark.createDataFrame([(i, t, "x", None) for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in similar_documents(docs).collect()}
+    assert found == brute_force(texts)
+
+
 def test_a_group_of_many_blocks_broadcasts_each_set_once(spark, monkeypatch):
     texts, sizes = made_up_texts(), []
     monkeypatch.setattr(similarity_join, "BLOCK_WEIGHT", 150)
@@ -55,7 +64,8 @@ def test_a_group_of_many_blocks_broadcasts_each_set_once(spark, monkeypatch):
     docs = spark.createDataFrame([(i, t, "x", None) for i, t in enumerate(texts)], SCHEMA)
     found = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in similar_documents(docs).collect()}
     assert found == brute_force(texts)
-    assert len(sizes) == 1 and 0 < sizes[0] <= len(texts)
+    # The members of groups, and the sets that many rows have.
+    assert len(sizes) == 2 and all(0 < size <= len(texts) for size in sizes)
 
 
 def test_finds_all_pairs_at_a_low_threshold(spark):
