@@ -14,19 +14,20 @@ EMPTY = "\u0001"
 
 
 def _typed(field: T.StructField) -> Column:
-    """A trimmed text field as its declared type; one that does not fit fails the load."""
-    text = F.trim(F.when(F.col(field.name) == EMPTY, "").otherwise(F.col(field.name)))
+    """A trimmed text field as its declared type; one that does not fit fails the load.
+
+    A field is converted once, and only where that gives NULL is its text looked at.
+    """
+    raw = F.col(field.name)
     if isinstance(field.dataType, T.StringType):
-        return text.alias(field.name)
-    text = F.nullif(text, F.lit(""))
-    value = text.try_cast(field.dataType)
-    fits = value.isNotNull()
+        return F.trim(F.when(raw == EMPTY, "").otherwise(raw)).alias(field.name)
+    text, value = F.trim(raw), raw.try_cast(field.dataType)
     if isinstance(field.dataType, T.DateType):
-        fits = fits & text.rlike(r"^\d{4}-\d{2}-\d{2}$")
+        value = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), value)
     elif isinstance(field.dataType, T.DecimalType):
-        fits = fits & (text.try_cast("decimal(38,18)") == value)  # no digits may be rounded away
+        value = F.when(raw.try_cast("decimal(38,18)") == value, value)  # no digits may be rounded away
     bad = F.raise_error(F.concat(F.lit(f"not a {field.dataType.simpleString()} in {field.name}: "), text))
-    return F.when(text.isNull() | F.coalesce(fits, F.lit(False)), value).otherwise(bad).alias(field.name)
+    return F.coalesce(value, F.when(~text.isin("", EMPTY), bad).cast(field.dataType)).alias(field.name)
 
 
 def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

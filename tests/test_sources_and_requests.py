@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 from dataclasses import replace
 
 import pytest
@@ -44,6 +45,15 @@ def test_csv_text_is_kept_but_for_spaces_around_it(spark, scratch):
             load_csv(spark, f"{scratch}/bad.csv", schema).collect()
 
 
+def test_csv_numbers_are_converted_once(spark, scratch, capsys):
+    with open(f"{scratch}/lines.csv", "w") as file:
+        file.write("n\n 7 \n")
+    found = load_csv(spark, f"{scratch}/lines.csv", spark.createDataFrame([], "n bigint").schema)
+    found.explain()
+    assert len(re.findall(r"cast\((?!raise_error)", capsys.readouterr().out)) == 1
+    assert found.first().n == 7
+
+
 def test_refreshes_follow_roster_and_team_changes(spark, scratch):
     early, late = (dt.datetime(2023, m, 1, tzinfo=dt.timezone.utc) for m in (6, 7))
     contracts = [salary("P1", y, 5) for y in (0, 2023, 20233)] + [salary("P2", 2023, 7)]
