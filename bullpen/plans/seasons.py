@@ -18,6 +18,7 @@ from bullpen.functions import columns as C
 from bullpen.functions.numeric import safe_div
 from bullpen.operators import aggregates as A
 from bullpen.operators import filters
+from bullpen.operators.sorts import in_even_parts
 from bullpen.plans import staging
 from bullpen.sources.raw import trim_text
 
@@ -25,22 +26,27 @@ from bullpen.sources.raw import trim_text
 CORRECTABLE = ["hits", "earned_runs"]
 
 
-def corrected_game_lines(raw_games: DataFrame) -> DataFrame:
+def corrected_game_lines(raw_games: DataFrame, rows: int | None = None) -> DataFrame:
     """Each game line once, as its latest delivery has it.
 
     Deliveries of one line agree in all columns but hits, earned runs and load
     time (NULL equals NULL).  Where the latest load time brought several
     versions, each stays.
 
-    Equal deliveries are merged by a partial aggregate first, so a line that
-    was delivered very often is a few rows when its versions meet.
+    Nearly all lines are delivered once, so merging them before they are shuffled would
+    only hold each task's whole share of the feed in memory.  They are shuffled and sorted
+    once instead, in parts whose size does not grow with the feed.  ``rows`` is the number
+    of deliveries or a bound on it; if not given, they are counted.
     """
     lines = trim_text(raw_games)
     line = [c for c in lines.columns if c not in (*CORRECTABLE, "loaded_at")]
-    versions = lines.groupBy(*line, *CORRECTABLE).agg(F.max("loaded_at").alias("loaded_at"))
-    newest_first = Window.partitionBy(*line).orderBy(F.col("loaded_at").desc())
-    return (versions.withColumn("_age", F.rank().over(newest_first))
-            .where("_age = 1").select(*lines.columns))
+    newest_first = Window.partitionBy(*line).orderBy(F.col("loaded_at").desc(), *CORRECTABLE)
+    version = F.struct("loaded_at", *CORRECTABLE)
+    return (in_even_parts(lines, line, raw_games.count() if rows is None else rows)
+            .withColumn("_newest", F.first("loaded_at").over(newest_first))
+            .withColumn("_before", F.lag(version).over(newest_first))
+            .where(F.col("loaded_at").eqNullSafe(F.col("_newest")) & ~version.eqNullSafe(F.col("_before")))
+            .select(*lines.columns))
 
 
 def _first(*columns: str) -> list[Column]:

@@ -4,6 +4,7 @@ import datetime as dt
 
 from builders import game, player, raw, salary, team
 
+from bullpen.operators import sorts
 from bullpen.plans import audits, history, seasons
 from bullpen.plans.staging import stg_game_stats
 from bullpen.schemas import RAW_GAME_STATS, RAW_PLAYERS
@@ -31,6 +32,17 @@ def test_the_latest_delivery_of_a_line_stays(spark):
     assert seasons.corrected_game_lines(spark.createDataFrame([], RAW_GAME_STATS)).count() == 0
 
 
+def test_a_large_feed_is_shuffled_once_in_parts_of_bounded_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr(sorts, "TASK_ROWS", 2)
+    lines = raw(spark, games=[game(f"p{n % 20}", h=n // 20, loaded=day(1 + n // 20)) for n in range(60)]).games
+    once = seasons.corrected_game_lines(lines)
+    once.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and ", 30), REPARTITION_BY_NUM" in plan
+    assert "Aggregate" not in plan
+    assert sorted((r.player_id, r.hits) for r in once.collect()) == sorted((f"p{n}", 2) for n in range(20))
+
+
 def test_one_row_per_player_season_whatever_repeats(spark):
     feeds = raw(spark,
                 players=[player("p1", "Ann", loaded=day(1)), player("p1", "Bo", loaded=day(2)),
