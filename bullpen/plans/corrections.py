@@ -77,9 +77,10 @@ def refresh_season_totals(spark: SparkSession, raw_games: DataFrame, state_dir:
             days = [row.game_date for row in new.select("game_date").distinct().collect()]
             earlier = lines.where((F.col("loaded_at") <= F.lit(low)) & on_days(days))
             fresh = corrected_game_lines(new)
+            most = earlier.count()
             touched = trim_text(new.select("player_id", "game_date")).distinct()
             earlier = trim_text(earlier).join(touched, ["player_id", "game_date"], "left_semi").select(*fresh.columns)
-            changed = signed_changes(fresh, corrected_game_lines(earlier))
+            changed = signed_changes(fresh, corrected_game_lines(earlier, most))
         changes = stage_table(season_changes(changed), "season-changes")
         if last is not None:
             kept = table.read().join(changes.select(KEYS), KEYS, "left_semi")

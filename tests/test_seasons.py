@@ -5,7 +5,7 @@ import datetime as dt
 from builders import game, player, raw, salary, team
 
 from bullpen.operators import sorts
-from bullpen.plans import audits, history, seasons
+from bullpen.plans import audits, corrections, history, seasons
 from bullpen.plans.staging import stg_game_stats
 from bullpen.schemas import RAW_GAME_STATS, RAW_PLAYERS
 from bullpen.sources.sinks import Warehouse
@@ -43,6 +43,14 @@ def test_a_large_feed_is_shuffled_once_in_parts_of_bounded_size(spark, monkeypat
     assert sorted((r.player_id, r.hits) for r in once.collect()) == sorted((f"p{n}", 2) for n in range(20))
 
 
+def test_totals_follow_corrections_in_parts_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sorts, "TASK_ROWS", 1)
+    feed = raw(spark, games=[game(f"p{n % 7}", ab=9, h=n // 7, loaded=day(1 + n // 7)) for n in range(21)]).games
+    for n in (1, 2, 3):
+        table = corrections.refresh_season_totals(spark, feed, f"{scratch}/totals", day(n))
+        assert sorted((r.player_id, r.total_hits) for r in table.collect()) == [(f"p{p}", n - 1) for p in range(7)]
+
+
 def test_one_row_per_player_season_whatever_repeats(spark):
     feeds = raw(spark,
                 players=[player("p1", "Ann", loaded=day(1)), player("p1", "Bo", loaded=day(2)),
