@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from builders import game, player, raw, salary, team
 
 from bullpen.operators import sorts
@@ -51,6 +52,21 @@ def test_totals_follow_corrections_in_parts_of_bounded_size(spark, scratch, monk
         assert sorted((r.player_id, r.total_hits) for r in table.collect()) == [(f"p{p}", n - 1) for p in range(7)]
 
 
+READERS = {
+    "team spending": lambda feeds: seasons.team_spending_efficiency(
+        seasons.player_seasons_at_grain(feeds.games, feeds.players, feeds.salaries), feeds.salaries, feeds.teams),
+}
+
+
+@pytest.mark.parametrize("name", READERS)
+def test_season_figures_read_lines_in_parts_of_bounded_size(spark, monkeypatch, capsys, name):
+    monkeypatch.setattr(sorts, "TASK_ROWS", 2)
+    feeds = raw(spark, players=[player("p1")], teams=[team("T1")], salaries=[salary("p1", 2023, 600, "T1")],
+                games=[game("p1", ab=9, h=n, hr=1, loaded=day(1 + n)) for n in range(20)])
+    READERS[name](feeds).explain()
+    assert ", 10), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_one_row_per_player_season_whatever_repeats(spark):
     feeds = raw(spark,
                 players=[player("p1", "Ann", loaded=day(1)), player("p1", "Bo", loaded=day(2)),
