@@ -56,6 +56,7 @@ READERS = {
     "team spending": lambda feeds: seasons.team_spending_efficiency(
         seasons.player_seasons_at_grain(feeds.games, feeds.players, feeds.salaries), feeds.salaries, feeds.teams),
     "player seasons": lambda feeds: seasons.player_seasons_at_grain(feeds.games, feeds.players, feeds.salaries),
+    "season leaders": lambda feeds: seasons.season_leaders(feeds.games, feeds.players),
 }
 
 
