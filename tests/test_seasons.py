@@ -6,7 +6,7 @@ import pytest
 from builders import game, player, raw, salary, team
 
 from bullpen.operators import sorts
-from bullpen.plans import audits, corrections, history, seasons
+from bullpen.plans import audits, corrections, history, opponents, seasons
 from bullpen.plans.staging import stg_game_stats
 from bullpen.schemas import RAW_GAME_STATS, RAW_PLAYERS
 from bullpen.sources.sinks import Warehouse
@@ -69,6 +69,13 @@ def test_season_figures_read_lines_in_parts_of_bounded_size(spark, monkeypatch,
     assert ", 10), REPARTITION_BY_NUM" in capsys.readouterr().out
 
 
+def test_adjusted_rates_read_lines_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sorts, "TASK_ROWS", 2)
+    lines = raw(spark, games=[game("p1", ab=8, h=n, loaded=day(1 + n)) for n in range(5)]).games
+    (row,) = opponents.opponent_adjusted_rates(seasons.corrected_game_lines(lines)).collect()
+    assert (row.batting_average, row.adjusted_batting_average, row.era) == (0.5, 0.5, None)
+
+
 def test_one_row_per_player_season_whatever_repeats(spark):
     feeds = raw(spark,
                 players=[player("p1", "Ann", loaded=day(1)), player("p1", "Bo", loaded=day(2)),
